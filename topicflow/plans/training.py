@@ -28,11 +28,13 @@ from topicflow.plans.models import (
     tune_word_hashed_naive_bayes,
     word_hashed_naive_bayes,
 )
-from topicflow.workspace import materialize, read_latest, write_versioned
+from topicflow.workspace import materialize, read_latest, right_size, write_versioned
 
 TFIDF_WIDTH = 15_000
 FOREST_WIDTH = 262_144
 CV_SCORES = "cv_scores"
+# One-vs-rest fits its binary models concurrently, one thread per class.
+OVR_PARALLELISM = 5
 SET_COLUMNS = ["line_id", "label", "class_name", "sentence", "split"]
 
 
@@ -65,7 +67,8 @@ def build_training_sets(
 
 
 def split_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return sets.where(F.col("split") == "train"), sets.where(F.col("split") == "test")
+    """(train, test); the training side is packed into as few tasks as its size needs."""
+    return right_size(sets.where(F.col("split") == "train")), sets.where(F.col("split") == "test")
 
 
 # ---------------------------------------------------------------- naive Bayes
@@ -150,7 +153,9 @@ def logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def svm_one_vs_rest(spark: SparkSession, tables: str) -> DataFrame:
-    _, scored = _fit_and_score(spark, tables, [*whitespace_tfidf(), classifiers.svm_one_vs_rest()])
+    _, scored = _fit_and_score(
+        spark, tables, [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)]
+    )
     return scored.select("line_id", "label", "prediction", vector_max("rawPrediction").alias("margin"))
 
 
@@ -179,7 +184,9 @@ def _metrics_job(spark: SparkSession, tables: str, stages: list) -> DataFrame:
 
 def svm_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF features and one-vs-rest SVMs fitted together on train; test metrics."""
-    return _metrics_job(spark, tables, [*whitespace_tfidf(), classifiers.svm_one_vs_rest()])
+    return _metrics_job(
+        spark, tables, [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)]
+    )
 
 
 def logistic_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
@@ -222,7 +229,7 @@ def classifier_comparison(spark: SparkSession, tables: str) -> DataFrame:
             "decision_tree": [*word_hashed(), classifiers.decision_tree()],
             "random_forest": [*word_hashed(), classifiers.random_forest()],
             "logistic_regression": [*whitespace_tfidf(), classifiers.logistic_regression()],
-            "svm_one_vs_rest": [*whitespace_tfidf(), classifiers.svm_one_vs_rest()],
+            "svm_one_vs_rest": [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)],
         },
     )
 

@@ -93,3 +93,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Repartition a bounded training table to about ``rows_per_partition`` rows per task.
+
+    Iterative learners run one or more Spark jobs per iteration; on a capped
+    training set most of that time is per-task overhead, so the table is
+    packed into as few partitions as its size needs (and then cached by the
+    learner). The row count is one cheap action on an already written table.
+    """
+    rows = df.count()
+    parts = max(1, -(-rows // rows_per_partition))
+    return df.repartition(parts)
