@@ -70,22 +70,28 @@ def stream_classify_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     return _classified(spark, tables, model)
 
 
-def _aggregate_stream(spark: SparkSession, tables: str, build, keys: list[str], purpose: str) -> DataFrame:
-    out = scratch_path(spark, purpose)
-    model = inputs.news_model(spark, tables)
-    scored = classify.accepted(classify.score_records(record_stream(spark, tables), model))
+def run_aggregate(
+    spark: SparkSession, aggregated: DataFrame, keys: list[str], out: str, trigger=None
+) -> DataFrame:
+    """Run a streaming aggregate in update mode into an update log under ``out``;
+    returns the latest row per key (the result so far)."""
     query = (
-        build(scored)
-        .writeStream.outputMode("update")
+        aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(topic.update_log_writer(f"{out}/updates"))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     topic.run_to_end(query)
     return topic.read_update_log(spark, f"{out}/updates", keys)
 
 
+def _aggregate_stream(spark: SparkSession, tables: str, build, keys: list[str], purpose: str) -> DataFrame:
+    model = inputs.news_model(spark, tables)
+    scored = classify.accepted(classify.score_records(record_stream(spark, tables), model))
+    return run_aggregate(spark, build(scored), keys, scratch_path(spark, purpose))
+
+
 def topic_trend(
     spark: SparkSession, tables: str, width: str = trends.DEFAULT_WIDTH, lateness: str = trends.DEFAULT_LATENESS
 ) -> DataFrame:

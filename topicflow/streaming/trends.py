@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = "1 hour"
-DEFAULT_LATENESS = "4 days"
+DEFAULT_LATENESS = "7 days"
 
 
 def windowed_class_counts(
