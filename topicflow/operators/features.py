@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator
-from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, IDFModel
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, IDFModel, VectorSlicer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import DataFrame, SparkSession
@@ -116,3 +116,33 @@ def vocabulary_counts(tokens: DataFrame, vocabulary: list[str], key: str, tokens
 def tfidf_entries(vectors: DataFrame, vector_col: str, keep: list[str]) -> DataFrame:
     """One row per stored TF-IDF entry: the kept columns, bucket, weight."""
     return explode_vector(vectors, vector_col, keep, "bucket", "weight")
+
+
+class UsedFeatureSlicer(Estimator, HasInputCol, HasOutputCol):
+    """Keep only the vector positions that occur in the fitting rows.
+
+    Tree learners bin every feature of every row densely, so a wide hashed
+    space (say 262,144 buckets) costs width x rows memory even though most
+    buckets never occur. Positions absent from the training rows carry no
+    information for a split. The fitted model is a stock ``VectorSlicer``;
+    the index list is at most the vector width.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCol: str = "features", outputCol: str = "used_features"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> VectorSlicer:
+        from topicflow.functions.vectors import vector_entries
+
+        used = (
+            dataset.select(F.explode(vector_entries(self.getInputCol())).alias("e"))
+            .where(F.col("e.value") != 0.0)
+            .select(F.col("e.index").alias("i"))
+            .distinct()
+            .orderBy("i")
+            .collect()
+        )
+        indices = [r["i"] for r in used] or [0]
+        return VectorSlicer(inputCol=self.getInputCol(), outputCol=self.getOutputCol(), indices=indices)

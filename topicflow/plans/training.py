@@ -15,7 +15,7 @@ from topicflow.functions.randomness import DEFAULT_SEED
 from topicflow.functions.text import stop_words_remover, whitespace_tokenizer, word_tokenizer
 from topicflow.functions.vectors import vector_max
 from topicflow.operators import classifiers, metrics
-from topicflow.operators.features import TopTermsVectorizer, hashing_tf, idf
+from topicflow.operators.features import TopTermsVectorizer, UsedFeatureSlicer, hashing_tf, idf
 from topicflow.operators.labels import ClassList, binarize_labels
 from topicflow.operators.naive_bayes import naive_bayes
 from topicflow.operators.sampling import DEFAULT_CAP, balanced_sample, class_counts, train_test_split
@@ -194,8 +194,15 @@ def logistic_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
+    """Random forest on stop-word-free TF-IDF (width 262,144); the forest sees
+    only the buckets that occur in the training rows."""
     words = inputs.stop_words(spark, tables)
-    return _metrics_job(spark, tables, [*stopword_free_tfidf(words), classifiers.random_forest()])
+    stages = [
+        *stopword_free_tfidf(words),
+        UsedFeatureSlicer(inputCol="features", outputCol="used_features"),
+        classifiers.random_forest(features_col="used_features"),
+    ]
+    return _metrics_job(spark, tables, stages)
 
 
 # ---------------------------------------------------------------- comparisons
