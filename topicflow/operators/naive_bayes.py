@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +65,17 @@ class PreAggregatedNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol, HasPredict
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> NaiveBayesModel:
+        from pyspark.ml.linalg import Vectors
+
         label, features = self.getLabelCol(), self.getFeaturesCol()
-        compact = class_statistics(dataset, features, label)
-        labels = [r[0] for r in compact.select("label").collect()]
-        check_dense_labels(labels)
+        # One pass over the data; what comes back is model-sized (classes x width).
+        stats = class_statistics(dataset, features, label).collect()
+        check_dense_labels([r["label"] for r in stats])
+        rows = [
+            (r["label"], r["weight"], Vectors.sparse(r["size"], r["indices"], [v / r["weight"] for v in r["totals"]]))
+            for r in stats
+        ]
+        compact = dataset.sparkSession.createDataFrame(rows, ["label", "weight", "features"])
         return NaiveBayes(
             featuresCol="features",
             labelCol="label",
@@ -81,10 +87,12 @@ class PreAggregatedNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol, HasPredict
 
 
 def class_statistics(dataset: DataFrame, features_col: str, label_col: str) -> DataFrame:
-    """One row per class: label, weight = rows, features = mean counts.
+    """One row per class: label, weight (rows), size, and the sorted feature
+    indices with their summed counts.
 
     A single pass over ``dataset``: each row contributes its stored entries
-    plus one row mark; sums per (label, feature) combine map-side first.
+    plus one row mark; sums per (label, feature) combine map-side first, and
+    each class row holds at most ``size`` entries.
     """
     entries = F.concat(
         vector_entries(features_col),
@@ -101,15 +109,11 @@ def class_statistics(dataset: DataFrame, features_col: str, label_col: str) -> D
     per_class = sums.groupBy("label").agg(
         F.sum(F.when(F.col("index") == _ROW_MARK, F.col("total"))).alias("weight"),
         F.max("size").alias("size"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("index") != _ROW_MARK, F.struct("index", "total")))
-        ).alias("counts"),
+        F.array_sort(F.collect_list(F.when(F.col("index") != _ROW_MARK, F.struct("index", "total")))).alias("e"),
     )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.col("size") - 1),
-        lambda j: F.coalesce(F.try_element_at(F.col("counts"), j), F.lit(0.0)) / F.col("weight"),
+    return per_class.select(
+        "label", "weight", "size", F.col("e.index").alias("indices"), F.col("e.total").alias("totals")
     )
-    return per_class.select("label", "weight", array_to_vector(dense).alias("features"))
 
 
 def parameter_table(spark: SparkSession, model: NaiveBayesModel) -> DataFrame:

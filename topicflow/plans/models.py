@@ -64,7 +64,7 @@ def tune_word_hashed_naive_bayes(
     widths: Sequence[int] = WIDTH_GRID,
     num_folds: int = NUM_FOLDS,
     seed: int = randomness.DEFAULT_SEED,
-    parallelism: int = 3,
+    parallelism: int = 6,
     key: str = "line_id",
 ) -> TunedModel:
     """Choose the hash width by k-fold cross-validation on weighted F1.
