@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicflow.functions.text import (
     clean_text as clean_text_column,
@@ -29,9 +28,8 @@ from topicflow.operators.features import (
 )
 from topicflow.operators.naive_bayes import parameter_table
 from topicflow.plans import inputs
-from topicflow.plans.training import FOREST_WIDTH, TFIDF_WIDTH, balanced_sets
+from topicflow.plans.training import FOREST_WIDTH, TFIDF_WIDTH
 from topicflow.sources.tables import read_table
-from topicflow.workspace import materialize
 
 WIDTH = 10_000
 
@@ -41,32 +39,39 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assign_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Corpus lines of listed class folders with label = class position; other folders and hidden files are left out."""
     return inputs.labelled_corpus(spark, tables)
 
 
 def index_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Labels from folder names by line count, most lines first (ties by name), over every folder."""
     return labels.index_labels(_lines(spark, tables)).select("class_name", "n", "label")
 
 
 def binarize_labels(spark: SparkSession, tables: str, positive: float = 3.0) -> DataFrame:
+    """One class (default 3) against the rest, as a one-vs-rest learner sees the labels."""
     out = labels.binarize_labels(inputs.labelled_corpus(spark, tables), positive)
     return out.select("line_id", "label", "binary_label")
 
 
 def num_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Largest label + 1 against the distinct label count, flagging gaps."""
     return labels.num_classes(inputs.labelled_corpus(spark, tables))
 
 
 def class_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per listed class, 0 for a class without lines."""
     class_list = inputs.classes(spark, tables)
     return sampling.class_counts(inputs.labelled_corpus(spark, tables, class_list), class_list)
 
 
 def balanced_size(spark: SparkSession, tables: str, cap: int = sampling.DEFAULT_CAP) -> DataFrame:
+    """How many lines each class contributes: min(cap, smallest class)."""
     return sampling.balanced_size(class_counts(spark, tables), cap)
 
 
 def balanced_sample(spark: SparkSession, tables: str, cap: int = sampling.DEFAULT_CAP) -> DataFrame:
+    """Exactly n lines of every class, the first n in a repeatable hash order."""
     class_list = inputs.classes(spark, tables)
     labelled = inputs.labelled_corpus(spark, tables, class_list)
     counts = {r["label"]: r["n"] for r in sampling.class_counts(labelled, class_list).collect()}
@@ -75,6 +80,7 @@ def balanced_sample(spark: SparkSession, tables: str, cap: int = sampling.DEFAUL
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Each labelled line sent to train (about 80%) or test by a hash of its id."""
     return sampling.train_test_split(inputs.labelled_corpus(spark, tables)).select("line_id", "label", "split")
 
 
@@ -86,33 +92,32 @@ def build_training_sets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of the balanced train and test sets."""
     return sampling.split_counts(inputs.training_sets(spark, tables))
 
 
-def sets_in_memory(spark: SparkSession, tables: str) -> DataFrame:
-    """The balanced sets without writing tables (same rows as build_training_sets)."""
-    class_list = inputs.classes(spark, tables)
-    return balanced_sets(inputs.labelled_corpus(spark, tables, class_list), class_list)
-
-
 # ---------------------------------------------------------------- tokens
 
 
 def tokenize_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Lower-case runs of ASCII letters, digits and underscore of every line."""
     return word_tokens(_lines(spark, tables)).select("line_id", "tokens")
 
 
 def tokenize_whitespace(spark: SparkSession, tables: str) -> DataFrame:
+    """The lower-cased line cut at every whitespace character, punctuation kept."""
     return whitespace_tokens(_lines(spark, tables)).select("line_id", "tokens")
 
 
 def remove_stopwords(spark: SparkSession, tables: str) -> DataFrame:
+    """Whitespace tokens without the stop-word list, compared ignoring case."""
     words = inputs.stop_words(spark, tables)
     tokens = whitespace_tokens(_lines(spark, tables), "sentence", "raw_tokens")
     return remove_stopwords_column(tokens, words, "raw_tokens", "tokens").select("line_id", "tokens")
 
 
 def clean_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Word tokens without stop words, joined by single spaces: the cleaned corpus text."""
     words = inputs.stop_words(spark, tables)
     lines = labels.visible_lines(_lines(spark, tables))
     return clean_text_column(lines, words).select("line_id", "clean")
@@ -122,17 +127,20 @@ def clean_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hashed_tf(spark: SparkSession, tables: str, num_features: int = WIDTH) -> DataFrame:
+    """Word-token counts per hash bucket of every labelled line (long form)."""
     tokens = word_tokens(inputs.labelled_corpus(spark, tables))
     return hashed_counts(tokens, num_features, "line_id")
 
 
 def vocabulary_tf(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
+    """Counts per line of the 100 most frequent word tokens (long form)."""
     tokens = word_tokens(inputs.labelled_corpus(spark, tables)).select("line_id", "tokens")
     vocab = top_terms(tokens, k)
     return vocabulary_counts(tokens, vocab, "line_id")
 
 
 def idf_weights(spark: SparkSession, tables: str, num_features: int = WIDTH) -> DataFrame:
+    """Document frequency and inverse document frequency per hash bucket."""
     stages = [hashing_tf(num_features, "tokens", "tf"), idf("tf", "features")]
     tokens = word_tokens(inputs.labelled_corpus(spark, tables))
     model = Pipeline(stages=stages).fit(tokens)
@@ -178,12 +186,5 @@ def text_model_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labelled_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The labelled posts with their integer label as DOUBLE."""
     return inputs.labelled_posts(spark, tables)
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
-def with_row_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("row_id", F.monotonically_increasing_id())

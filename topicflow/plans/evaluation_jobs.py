@@ -27,26 +27,32 @@ def _post_confusion(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Label/prediction pairs of the corpus model on the labelled posts."""
     return _post_confusion(spark, tables)
 
 
 def accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of labelled posts the corpus model predicts correctly."""
     return metrics.accuracy(_post_confusion(spark, tables))
 
 
 def precision_by_class(spark: SparkSession, tables: str) -> DataFrame:
+    """Standard precision per class of the corpus model on the posts."""
     return metrics.precision_by_class(_post_confusion(spark, tables))
 
 
 def recall_by_class(spark: SparkSession, tables: str) -> DataFrame:
+    """Standard recall per class of the corpus model on the posts."""
     return metrics.recall_by_class(_post_confusion(spark, tables))
 
 
 def weighted_f1(spark: SparkSession, tables: str) -> DataFrame:
+    """Support-weighted F1 of the corpus model on the posts."""
     return metrics.weighted_f1(_post_confusion(spark, tables))
 
 
 def class_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Support, predictions, precision, recall and F1 per listed class on the posts."""
     return metrics.class_report(_post_confusion(spark, tables), inputs.classes(spark, tables))
 
 
@@ -75,12 +81,14 @@ def _saved_news_model(spark: SparkSession, tables: str) -> str:
 
 
 def cross_validate(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean weighted F1 per hash width from the tuning of the news model."""
     from topicflow.plans.training import cross_validate as tune
 
     return tune(spark, tables)
 
 
 def best_params(spark: SparkSession, tables: str) -> DataFrame:
+    """The width that cross-validation chose and its score."""
     return best_of(cross_validate(spark, tables))
 
 
@@ -128,6 +136,7 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Topic records with non-null values decoded to id, sentence, original and a corrupt flag."""
     records = _records(spark, tables).where(F.col("value").isNotNull())
     return messages.decode(records).select(
         "kafka_partition", "kafka_offset", "id", "sentence", "original", "corrupt"
@@ -135,6 +144,7 @@ def decode_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_scorable(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded records that carry a sentence, decided per record."""
     return messages.filter_scorable(messages.decode(_records(spark, tables))).select(
         "kafka_partition", "kafka_offset", "id", "sentence", "original"
     )

@@ -7,7 +7,8 @@ arguments or to the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,21 +139,25 @@ def _fit_and_score(spark: SparkSession, tables: str, stages: list) -> tuple[Clas
 
 
 def decision_tree(spark: SparkSession, tables: str) -> DataFrame:
+    """Test-set predictions of a depth-5 gini tree on hashed word counts."""
     _, scored = _fit_and_score(spark, tables, [*word_hashed(), classifiers.decision_tree()])
     return scored.select("line_id", "label", "prediction")
 
 
 def random_forest(spark: SparkSession, tables: str) -> DataFrame:
+    """Test-set predictions of a 20-tree forest on hashed word counts."""
     _, scored = _fit_and_score(spark, tables, [*word_hashed(), classifiers.random_forest()])
     return scored.select("line_id", "label", "prediction")
 
 
 def logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
+    """Test-set predictions and class probability of softmax regression on TF-IDF."""
     _, scored = _fit_and_score(spark, tables, [*whitespace_tfidf(), classifiers.logistic_regression()])
     return scored.select("line_id", "label", "prediction", vector_max("probability").alias("probability"))
 
 
 def svm_one_vs_rest(spark: SparkSession, tables: str) -> DataFrame:
+    """Test-set predictions and largest margin of one-vs-rest linear SVMs on TF-IDF."""
     _, scored = _fit_and_score(
         spark, tables, [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)]
     )
@@ -167,16 +172,10 @@ def svm_binary(spark: SparkSession, tables: str, positive: float = 3.0) -> DataF
     svm = classifiers.linear_svm(label_col="binary_label")
     model = Pipeline(stages=[*whitespace_tfidf(), svm]).fit(train)
     scored = model.transform(test)
-    margin = F.element_at(vector_to_array_col("rawPrediction"), 2)
+    margin = F.element_at(vector_to_array(F.col("rawPrediction")), 2)
     return scored.select("line_id", "binary_label", margin.alias("margin"), "prediction")
 
 
-def vector_to_array_col(name: str):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(name))
-
-
 def _metrics_job(spark: SparkSession, tables: str, stages: list) -> DataFrame:
     class_list, scored = _fit_and_score(spark, tables, stages)
     return metrics.class_metrics(metrics.confusion_counts(scored), class_list)
@@ -190,6 +189,7 @@ def svm_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def logistic_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-class test metrics of softmax regression on TF-IDF features."""
     return _metrics_job(spark, tables, [*whitespace_tfidf(), classifiers.logistic_regression()])
 
 
@@ -262,8 +262,3 @@ def feature_comparison(spark: SparkSession, tables: str) -> DataFrame:
             "tfidf": [*whitespace_tfidf(), naive_bayes()],
         },
     )
-
-
-def scored_test_set(spark: SparkSession, tables: str, model: PipelineModel) -> DataFrame:
-    _, test = split_sets(inputs.training_sets(spark, tables))
-    return model.transform(test)
