@@ -47,7 +47,7 @@ def decode(df: DataFrame, value_col: str = "value", schema: T.StructType = MESSA
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
     )
     value = F.col(value_col)
-    is_object_text = F.regexp_like(value, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    is_object_text = F.regexp_like(value, F.lit(r"(?s)^\s*\{.*\}\s*$"))
     corrupt = F.when(value.isNull(), F.lit(None).cast("boolean")).otherwise(
         parsed[CORRUPT_FIELD].isNotNull() | ~is_object_text
     )
