@@ -166,3 +166,12 @@ def predict_batch(spark: SparkSession, tables: str) -> DataFrame:
     return model.transform(filter_scorable(spark, tables)).select(
         "kafka_partition", "kafka_offset", "id", "prediction"
     )
+
+
+def reject_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Records set aside from the message topic, per reason: the quarantine's health view.
+
+    One aggregation with map-side combining over the decoded records.
+    """
+    rejected = messages.rejects(messages.decode(_records(spark, tables)))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
