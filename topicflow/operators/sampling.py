@@ -63,8 +63,8 @@ def balanced_sample(
     """Exactly ``n`` rows of every class, the first ``n`` in hash order.
 
     ``counts`` maps each label to its row count (from :func:`class_counts`).
-    The result is materialized in the checkpoint folder because training,
-    testing and reporting all read it.
+    The few survivors of the hash bound are checkpointed (one pass over the
+    input), so the exact ranking and any retry read them, not the corpus.
     """
     if n <= 0:
         return labelled.limit(0)
