@@ -7,7 +7,8 @@ uniform hash order; a per-class prefix bound on that hash keeps slightly more
 than ``n`` rows (a map-side filter, no shuffle), and the exact window runs on
 those few survivors. The kept rows are exactly the ``n`` first rows of each
 class in hash order, whatever the partitioning; if a bound ever keeps fewer
-than ``n`` rows, that class is redone with no bound, so the result is exact.
+than ``n`` rows, that class is drawn again with a doubled bound, so the result
+is exact and no window ever sorts more than about twice the rows it keeps.
 """
 
 from __future__ import annotations
@@ -44,13 +45,23 @@ def balanced_size(counts: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     ).withColumn("cap", F.lit(cap).cast("int"))
 
 
-def _survivor_bounds(counts: dict[float, int], n: int) -> dict[float, str]:
-    """Hash-prefix bound per class that keeps about n + 6*sqrt(n) + 16 rows."""
-    bounds = {}
-    for label, m in counts.items():
-        want = n + 6.0 * math.sqrt(n) + 16.0
-        bounds[label] = randomness.hex_threshold(want / m if m else 1.0)
-    return bounds
+def _survivor_fraction(m: int, n: int, widen: int = 0) -> float:
+    """Share of a class of ``m`` rows to keep so that about n + 6*sqrt(n) + 16
+    survive, doubled ``widen`` times."""
+    want = n + 6.0 * math.sqrt(n) + 16.0
+    return (want / m if m else 1.0) * (2**widen)
+
+
+def _bounded(labelled: DataFrame, order, fractions: dict[float, float]) -> DataFrame:
+    """Rows whose hash prefix lies under their class's bound (a map-side filter)."""
+    bound_of = F.try_element_at(
+        F.create_map(
+            *[x for label, f in fractions.items() for x in (F.lit(label), F.lit(randomness.hex_threshold(f)))]
+        ),
+        F.col("label"),
+    )
+    with_order = labelled.withColumn("_order", order)
+    return with_order.where(F.substring(F.col("_order"), 1, 8) < bound_of)
 
 
 def balanced_sample(
@@ -69,20 +80,18 @@ def balanced_sample(
     if n <= 0:
         return labelled.limit(0)
     order = randomness.sample_order(key, seed)
-    bounds = _survivor_bounds(counts, n)
-    prefix = F.substring(F.col("_order"), 1, 8)
-    bound_of = F.try_element_at(
-        F.create_map(*[x for label, b in bounds.items() for x in (F.lit(label), F.lit(b))]),
-        F.col("label"),
-    )
-    candidates = labelled.withColumn("_order", order).where(prefix < bound_of)
-    survivors = materialize(candidates)
-    found = {r["label"]: r["m"] for r in survivors.groupBy("label").agg(F.count(F.lit(1)).alias("m")).collect()}
-    short = [label for label in counts if found.get(label, 0) < n]
-    if short:
-        # The bound kept too few rows for these classes: take them whole.
-        redo = labelled.withColumn("_order", order).where(F.col("label").isin(short))
-        survivors = materialize(survivors.where(~F.col("label").isin(short)).unionByName(redo))
+    survivors = materialize(_bounded(labelled, order, {lb: _survivor_fraction(m, n) for lb, m in counts.items()}))
+    widen = 0
+    while True:
+        found = {r["label"]: r["m"] for r in survivors.groupBy("label").agg(F.count(F.lit(1)).alias("m")).collect()}
+        short = [lb for lb, m in counts.items() if found.get(lb, 0) < min(n, m)]
+        if not short:
+            break
+        # The bound kept too few rows of these classes (rare): double it and
+        # draw them again; once the share reaches 1 the class is small anyway.
+        widen += 1
+        again = _bounded(labelled, order, {lb: _survivor_fraction(counts[lb], n, widen) for lb in short})
+        survivors = materialize(survivors.where(~F.col("label").isin(short)).unionByName(again))
     rank = Window.partitionBy("label").orderBy(F.col("_order"), F.col(key))
     return survivors.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= n).drop(
         "_rank", "_order"
