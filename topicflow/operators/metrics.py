@@ -93,7 +93,7 @@ def class_report(confusion: DataFrame, classes: ClassList) -> DataFrame:
     """One row per listed class: support, n_predicted, n_correct, precision, recall, f1."""
     listed = classes.as_frame(confusion.sparkSession)
     counts = per_class_counts(confusion)
-    joined = listed.join(F.broadcast(counts), "label", "left").select(
+    joined = listed.join(counts, "label", "left").select(
         "label",
         "class_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("support", "n_predicted", "n_correct")],

@@ -32,7 +32,7 @@ def class_counts(labelled: DataFrame, classes: ClassList) -> DataFrame:
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     listed = classes.as_frame(labelled.sparkSession)
     return (
-        listed.join(F.broadcast(counts), "label", "left")
+        listed.join(counts, "label", "left")
         .select("label", "class_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
     )
 
