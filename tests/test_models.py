@@ -18,3 +18,17 @@ def test_saving_again_replaces_without_deleting(spark, small_tables, scratch):
     before = sorted(model.transform(posts).select("sentence", "prediction").collect())
     after = sorted(loaded.transform(posts).select("sentence", "prediction").collect())
     assert before == after
+
+
+def test_export_reads_back_the_newest_version(spark, small_tables, scratch):
+    from topicflow.plans.evaluation_jobs import predictions_export
+    from topicflow.plans.training import split_sets
+
+    folder = os.path.join(scratch, "export")
+    first = predictions_export(spark, small_tables, folder)
+    second = predictions_export(spark, small_tables, folder)
+    _, test = split_sets(inputs.training_sets(spark, small_tables))
+    assert first.count() == second.count() == test.count()
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
+    versions = [d for d in os.listdir(folder) if d.startswith("version=")]
+    assert len(versions) == 2

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from topicflow.plans import inputs
+from topicflow.plans.evaluation_jobs import evaluate_saved_model
 from topicflow.plans.models import load_model
 from topicflow.plans.training import train_and_evaluate
 from topicflow.streaming import classify, topic
@@ -48,7 +49,7 @@ def run(
     settings = settings or StreamSettings()
     train_and_evaluate(spark, tables, model_folder).show(truncate=False)
     model = load_model(spark, model_folder)
-    cross_domain_eval_with(spark, tables, model_folder)
+    evaluate_saved_model(spark, tables, model_folder)
     if settings.bootstrap_servers:
         records = topic.read_kafka(
             spark, settings.bootstrap_servers, settings.source_topic, options=settings.kafka_options
@@ -78,15 +79,6 @@ def run(
     return classify.parse_results(topic.read_published(spark, path, settings.result_topic))
 
 
-def cross_domain_eval_with(spark: SparkSession, tables: str, model_folder: str) -> DataFrame:
-    from topicflow.operators import metrics
-
-    model = load_model(spark, model_folder)
-    confusion = metrics.confusion_counts(model.transform(inputs.labelled_posts(spark, tables)))
-    metrics.print_report(confusion, "Labelled posts")
-    return metrics.class_metrics(confusion, inputs.classes(spark, tables))
-
-
 def replay(spark: SparkSession, tables: str) -> DataFrame:
     """The whole application over a replay of the topic, to the end of its records."""
     settings = StreamSettings(trigger={"availableNow": True})

@@ -69,7 +69,13 @@ def train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
 
 def cross_domain_eval(spark: SparkSession, tables: str) -> DataFrame:
     """Saved news model on the labelled posts: per-class metrics out of domain."""
-    model = load_model(spark, _saved_news_model(spark, tables))
+    return evaluate_saved_model(spark, tables, _saved_news_model(spark, tables))
+
+
+def evaluate_saved_model(spark: SparkSession, tables: str, model_folder: str) -> DataFrame:
+    """Load the newest model in ``model_folder``, score every labelled post,
+    print accuracy and per-class precision and recall, return per-class metrics."""
+    model = load_model(spark, model_folder)
     confusion = materialize(metrics.confusion_counts(model.transform(inputs.labelled_posts(spark, tables))))
     metrics.print_report(confusion, "Labelled posts")
     return metrics.class_metrics(confusion, inputs.classes(spark, tables))
