@@ -82,3 +82,13 @@ def test_labels_skip_hidden_files_and_unlisted_folders(spark):
     )
     out = assign_labels(lines, ClassList((0, 1), ("money", "sport")))
     assert sorted((r["line_id"], r["label"]) for r in out.collect()) == [(1, 1.0), (6, 0.0)]
+
+
+def test_folder_indexer_agrees_with_index_labels(spark, tables):
+    from topicflow.operators.labels import folder_indexer, index_labels, visible_lines
+    from topicflow.sources.tables import read_table
+
+    lines = read_table(spark, tables, "article_lines")
+    expected = {r["class_name"]: r["label"] for r in index_labels(lines).collect()}
+    model = folder_indexer().fit(visible_lines(lines))
+    assert {name: float(i) for i, name in enumerate(model.labels)} == expected

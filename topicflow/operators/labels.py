@@ -106,6 +106,14 @@ def index_labels(article_lines: DataFrame) -> DataFrame:
     return counts.withColumn("label", (F.row_number().over(rank) - 1).cast("double"))
 
 
+def folder_indexer(input_col: str = "class_name", output_col: str = "label"):
+    """Pipeline stage with the same ranking as :func:`index_labels`: most
+    frequent folder first, ties by name (a stock ``StringIndexer``)."""
+    from pyspark.ml.feature import StringIndexer
+
+    return StringIndexer(inputCol=input_col, outputCol=output_col, stringOrderType="frequencyDesc")
+
+
 def binarize_labels(labelled: DataFrame, positive: float, label_col: str = "label") -> DataFrame:
     """``binary_label`` = 1.0 for the chosen class, 0.0 for every other."""
     return labelled.withColumn(
