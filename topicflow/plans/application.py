@@ -17,6 +17,7 @@ from topicflow.plans import inputs
 from topicflow.plans.evaluation_jobs import evaluate_saved_model
 from topicflow.plans.models import load_model
 from topicflow.plans.training import train_and_evaluate
+from topicflow.sources.tables import table_path
 from topicflow.streaming import classify, topic
 from topicflow.workspace import scratch_path
 
@@ -57,7 +58,7 @@ def run(
         sink_options = {"kafka.bootstrap.servers": settings.bootstrap_servers}
         fmt, path = "kafka", None
     else:
-        records = topic.read_record_files(spark, topic.stream_glob(f"{tables.rstrip('/')}/{inputs.TWEET_MESSAGES}.parquet"))
+        records = topic.read_record_files(spark, topic.stream_glob(table_path(tables, inputs.TWEET_MESSAGES)))
         sink_options, fmt, path = {}, "json", f"{output}/topics"
     routed = classify.route(
         classify.score_records(records, model), settings.result_topic, settings.quarantine_topic
