@@ -1,4 +1,4 @@
-"""Run the news classifier application: ``spark-submit -m topicflow ...``.
+"""Run the news classifier application (``spark-submit topicflow/__main__.py ...``).
 
 Builds the balanced sets, tunes and saves the news model, evaluates it on the
 held-out news lines and the labelled posts, then classifies the message topic
