@@ -17,7 +17,7 @@ from topicflow.functions.text import collect_stop_words
 from topicflow.operators.labels import ClassList, assign_labels, load_class_list
 from topicflow.operators.sampling import DEFAULT_CAP
 from topicflow.sources.tables import read_table
-from topicflow.workspace import read_latest, work_root
+from topicflow.workspace import has_version, read_latest, work_root
 
 TOPIC_CLASSES = "topic_classes"
 ARTICLE_LINES = "article_lines"
@@ -54,12 +54,6 @@ def shared_folder(spark: SparkSession, purpose: str, tables: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{purpose}-{digest}"
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    from topicflow.plans.models import has_model
-
-    return has_model(spark, folder)
-
-
 def training_sets(
     spark: SparkSession, tables: str, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -67,7 +61,7 @@ def training_sets(
     from topicflow.plans.training import build_training_sets
 
     folder = shared_folder(spark, f"training-sets-c{cap}-s{seed}", tables)
-    if not (_exists(spark, f"{folder}/train") and _exists(spark, f"{folder}/test")):
+    if not (has_version(spark, f"{folder}/train") and has_version(spark, f"{folder}/test")):
         build_training_sets(spark, tables, folder, cap=cap, seed=seed)
     return read_latest(spark, f"{folder}/train").unionByName(read_latest(spark, f"{folder}/test"))
 
@@ -78,7 +72,7 @@ def news_model(spark: SparkSession, tables: str) -> PipelineModel:
     from topicflow.plans.training import train_and_evaluate
 
     folder = news_model_folder(spark, tables)
-    if not _exists(spark, folder):
+    if not has_version(spark, folder):
         train_and_evaluate(spark, tables, folder)
     return load_model(spark, folder)
 
@@ -93,7 +87,7 @@ def corpus_model(spark: SparkSession, tables: str) -> PipelineModel:
     from topicflow.plans.models import fit_text_model, load_model, save_model, word_hashed_naive_bayes
 
     folder = shared_folder(spark, "corpus-model", tables)
-    if not _exists(spark, folder):
+    if not has_version(spark, folder):
         class_list = classes(spark, tables)
         pipeline = word_hashed_naive_bayes(CORPUS_MODEL_WIDTH, preaggregate=True)
         model = fit_text_model(labelled_corpus(spark, tables, class_list), class_list, pipeline)

@@ -143,14 +143,6 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     return PipelineModel.load(latest_version_path(spark, folder))
 
 
-def has_model(spark: SparkSession, folder: str) -> bool:
-    try:
-        latest_version_path(spark, folder)
-    except Exception:
-        return False
-    return True
-
-
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Score ``df`` (a batch or a stream); adds ``prediction``."""
     return model.transform(df)

@@ -64,6 +64,15 @@ def latest_version_path(spark: SparkSession, folder: str) -> str:
     return newest[0]["path"]
 
 
+def has_version(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds at least one recorded version."""
+    try:
+        latest_version_path(spark, folder)
+    except Exception:
+        return False
+    return True
+
+
 def write_versioned(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of ``folder`` and return its path.
 
