@@ -63,3 +63,24 @@ def test_line_stream_equals_batch(spark, small_tables, scratch):
     got = jobs.classify_lines(spark, os.path.join(scratch, "lines"), model, os.path.join(scratch, "out"))
     expected = model.transform(posts).select("sentence", "prediction")
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_running_totals_survive_a_restart(spark, small_tables, scratch):
+    model = inputs.corpus_model(spark, small_tables)
+    records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
+    src = os.path.join(scratch, "src")
+
+    def totals(out):
+        stream = topic.read_record_files(spark, f"{src}/*", 1)
+        scored = classify.accepted(classify.score_records(stream, model))
+        return jobs.run_aggregate(spark, trends.running_class_counts(scored), ["prediction"], out)
+
+    _write_parts(spark, records, src, 4, [0, 1])
+    restarted = os.path.join(scratch, "restarted")
+    totals(restarted)
+    _write_parts(spark, records, src, 4, [2, 3])
+    after_restart = totals(restarted)
+    uninterrupted = totals(os.path.join(scratch, "uninterrupted"))
+    assert Counter(map(tuple, after_restart.collect())) == Counter(map(tuple, uninterrupted.collect()))
+    batch = classify.accepted(classify.score_records(records, model)).groupBy("prediction").count()
+    assert Counter(map(tuple, after_restart.collect())) == Counter(map(tuple, batch.collect()))
