@@ -84,3 +84,27 @@ def test_running_totals_survive_a_restart(spark, small_tables, scratch):
     assert Counter(map(tuple, after_restart.collect())) == Counter(map(tuple, uninterrupted.collect()))
     batch = classify.accepted(classify.score_records(records, model)).groupBy("prediction").count()
     assert Counter(map(tuple, after_restart.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_offsets_only_grow_across_micro_batches(spark, small_tables, scratch):
+    records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
+    src, log = os.path.join(scratch, "src"), os.path.join(scratch, "log")
+    _write_parts(spark, records, src, 4, range(4))
+    stream = topic.read_record_files(spark, f"{src}/*", 1).select("kafka_partition", "kafka_offset", "value")
+    query = (
+        stream.writeStream.option("checkpointLocation", os.path.join(scratch, "ck"))
+        .foreachBatch(topic.update_log_writer(log))
+        .trigger(availableNow=True)
+        .start()
+    )
+    topic.run_to_end(query)
+    seen = spark.read.parquet(log)
+    assert seen.select("kafka_partition", "kafka_offset", "value").exceptAll(records.select("kafka_partition", "kafka_offset", "value")).count() == 0
+    assert seen.count() == records.count()
+    spans = seen.groupBy("kafka_partition", "batch_id").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+    by_partition = {}
+    for r in spans.orderBy("kafka_partition", "batch_id").collect():
+        by_partition.setdefault(r["kafka_partition"], []).append((r["lo"], r["hi"]))
+    assert len({r["batch_id"] for r in spans.collect()}) == 4
+    for batches in by_partition.values():
+        assert all(prev[1] < nxt[0] for prev, nxt in zip(batches, batches[1:]))
