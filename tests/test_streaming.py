@@ -108,3 +108,22 @@ def test_offsets_only_grow_across_micro_batches(spark, small_tables, scratch):
     assert len({r["batch_id"] for r in spans.collect()}) == 4
     for batches in by_partition.values():
         assert all(prev[1] < nxt[0] for prev, nxt in zip(batches, batches[1:]))
+
+
+def test_compacted_update_log_gives_the_same_totals(spark, small_tables, scratch):
+    model = inputs.corpus_model(spark, small_tables)
+    records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "counts")
+
+    def run():
+        stream = topic.read_record_files(spark, f"{src}/*", 1)
+        scored = classify.accepted(classify.score_records(stream, model))
+        return jobs.run_aggregate(spark, trends.running_class_counts(scored), ["prediction"], out)
+
+    _write_parts(spark, records, src, 4, [0, 1])
+    run()
+    topic.compact_update_log(spark, os.path.join(out, "updates"), ["prediction"])
+    _write_parts(spark, records, src, 4, [2, 3])
+    result = run()
+    batch = classify.accepted(classify.score_records(records, model)).groupBy("prediction").count()
+    assert Counter(map(tuple, result.collect())) == Counter(map(tuple, batch.collect()))
