@@ -93,3 +93,24 @@ def corpus_model(spark: SparkSession, tables: str) -> PipelineModel:
         model = fit_text_model(labelled_corpus(spark, tables, class_list), class_list, pipeline)
         save_model(spark, model, folder)
     return load_model(spark, folder)
+
+
+def trained_pipeline(spark: SparkSession, tables: str, name: str, stages_factory) -> PipelineModel:
+    """A classifier pipeline fitted on the balanced train set, once per application.
+
+    ``name`` identifies the stages that ``stages_factory()`` builds; jobs that
+    score the same pipeline (its own predictions, per-class metrics and the
+    classifier comparison) share one fit, saved as a model version.
+    """
+    from pyspark.ml import Pipeline
+
+    from topicflow.plans.models import fit_text_model, load_model, save_model
+
+    folder = shared_folder(spark, f"pipeline-{name}", tables)
+    if not has_version(spark, folder):
+        from topicflow.plans.training import split_sets
+
+        train, _ = split_sets(training_sets(spark, tables))
+        model = fit_text_model(train, classes(spark, tables), Pipeline(stages=stages_factory()))
+        save_model(spark, model, folder)
+    return load_model(spark, folder)

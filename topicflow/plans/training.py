@@ -131,36 +131,35 @@ def stopword_free_tfidf(words: list[str], width: int = FOREST_WIDTH) -> list:
     ]
 
 
-def _fit_and_score(spark: SparkSession, tables: str, stages: list) -> tuple[ClassList, DataFrame]:
+def _fit_and_score(spark: SparkSession, tables: str, name: str) -> tuple[ClassList, DataFrame]:
+    """Score the test set with the named pipeline (fitted once on the train set)."""
     class_list = inputs.classes(spark, tables)
-    train, test = split_sets(inputs.training_sets(spark, tables))
-    model = fit_text_model(train, class_list, Pipeline(stages=stages))
+    _, test = split_sets(inputs.training_sets(spark, tables))
+    model = inputs.trained_pipeline(spark, tables, name, PIPELINES[name])
     return class_list, model.transform(test)
 
 
 def decision_tree(spark: SparkSession, tables: str) -> DataFrame:
     """Test-set predictions of a depth-5 gini tree on hashed word counts."""
-    _, scored = _fit_and_score(spark, tables, [*word_hashed(), classifiers.decision_tree()])
+    _, scored = _fit_and_score(spark, tables, "decision_tree")
     return scored.select("line_id", "label", "prediction")
 
 
 def random_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Test-set predictions of a 20-tree forest on hashed word counts."""
-    _, scored = _fit_and_score(spark, tables, [*word_hashed(), classifiers.random_forest()])
+    _, scored = _fit_and_score(spark, tables, "random_forest")
     return scored.select("line_id", "label", "prediction")
 
 
 def logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Test-set predictions and class probability of softmax regression on TF-IDF."""
-    _, scored = _fit_and_score(spark, tables, [*whitespace_tfidf(), classifiers.logistic_regression()])
+    _, scored = _fit_and_score(spark, tables, "logistic_regression")
     return scored.select("line_id", "label", "prediction", vector_max("probability").alias("probability"))
 
 
 def svm_one_vs_rest(spark: SparkSession, tables: str) -> DataFrame:
     """Test-set predictions and largest margin of one-vs-rest linear SVMs on TF-IDF."""
-    _, scored = _fit_and_score(
-        spark, tables, [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)]
-    )
+    _, scored = _fit_and_score(spark, tables, "svm_one_vs_rest")
     return scored.select("line_id", "label", "prediction", vector_max("rawPrediction").alias("margin"))
 
 
@@ -176,33 +175,37 @@ def svm_binary(spark: SparkSession, tables: str, positive: float = 3.0) -> DataF
     return scored.select("line_id", "binary_label", margin.alias("margin"), "prediction")
 
 
-def _metrics_job(spark: SparkSession, tables: str, stages: list) -> DataFrame:
-    class_list, scored = _fit_and_score(spark, tables, stages)
+def _metrics_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    class_list, scored = _fit_and_score(spark, tables, name)
     return metrics.class_metrics(metrics.confusion_counts(scored), class_list)
 
 
 def svm_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF features and one-vs-rest SVMs fitted together on train; test metrics."""
-    return _metrics_job(
-        spark, tables, [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)]
-    )
+    return _metrics_job(spark, tables, "svm_one_vs_rest")
 
 
 def logistic_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
     """Per-class test metrics of softmax regression on TF-IDF features."""
-    return _metrics_job(spark, tables, [*whitespace_tfidf(), classifiers.logistic_regression()])
+    return _metrics_job(spark, tables, "logistic_regression")
 
 
 def forest_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
     """Random forest on stop-word-free TF-IDF (width 262,144); the forest sees
     only the buckets that occur in the training rows."""
     words = inputs.stop_words(spark, tables)
-    stages = [
-        *stopword_free_tfidf(words),
-        UsedFeatureSlicer(inputCol="features", outputCol="used_features"),
-        classifiers.random_forest(features_col="used_features"),
-    ]
-    return _metrics_job(spark, tables, stages)
+
+    def stages() -> list:
+        return [
+            *stopword_free_tfidf(words),
+            UsedFeatureSlicer(inputCol="features", outputCol="used_features"),
+            classifiers.random_forest(features_col="used_features"),
+        ]
+
+    class_list = inputs.classes(spark, tables)
+    _, test = split_sets(inputs.training_sets(spark, tables))
+    model = inputs.trained_pipeline(spark, tables, "forest_no_stopwords", stages)
+    return metrics.class_metrics(metrics.confusion_counts(model.transform(test)), class_list)
 
 
 # ---------------------------------------------------------------- comparisons
@@ -214,31 +217,21 @@ def _summary_row(name_col: str, name: str, scored: DataFrame) -> DataFrame:
     )
 
 
-def _compare(spark: SparkSession, tables: str, name_col: str, candidates: dict[str, list]) -> DataFrame:
-    class_list = inputs.classes(spark, tables)
-    train, test = split_sets(inputs.training_sets(spark, tables))
+def _compare(spark: SparkSession, tables: str, name_col: str, rows_to_pipelines: dict[str, str]) -> DataFrame:
+    """Test accuracy and weighted F1 of each named pipeline on one split, one row each."""
+    _, test = split_sets(inputs.training_sets(spark, tables))
     rows = None
-    for name, stages in candidates.items():
-        model = fit_text_model(train, class_list, Pipeline(stages=stages))
-        part = materialize(_summary_row(name_col, name, model.transform(test)))
+    for row_name, pipeline in rows_to_pipelines.items():
+        model = inputs.trained_pipeline(spark, tables, pipeline, PIPELINES[pipeline])
+        part = materialize(_summary_row(name_col, row_name, model.transform(test)))
         rows = part if rows is None else rows.unionByName(part)
     return rows
 
 
 def classifier_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Test accuracy and weighted F1 of each swappable classifier on one split."""
-    return _compare(
-        spark,
-        tables,
-        "classifier",
-        {
-            "naive_bayes": [*word_hashed(), naive_bayes()],
-            "decision_tree": [*word_hashed(), classifiers.decision_tree()],
-            "random_forest": [*word_hashed(), classifiers.random_forest()],
-            "logistic_regression": [*whitespace_tfidf(), classifiers.logistic_regression()],
-            "svm_one_vs_rest": [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)],
-        },
-    )
+    names = ["naive_bayes", "decision_tree", "random_forest", "logistic_regression", "svm_one_vs_rest"]
+    return _compare(spark, tables, "classifier", {n: n for n in names})
 
 
 def feature_comparison(spark: SparkSession, tables: str) -> DataFrame:
@@ -248,17 +241,31 @@ def feature_comparison(spark: SparkSession, tables: str) -> DataFrame:
         tables,
         "features",
         {
-            "word_hashed": [*word_hashed(), naive_bayes()],
-            "whitespace_hashed": [
-                whitespace_tokenizer("sentence", "tokens"),
-                hashing_tf(DEFAULT_WIDTH, "tokens", "features"),
-                naive_bayes(),
-            ],
-            "vocabulary_100": [
-                word_tokenizer("sentence", "tokens"),
-                TopTermsVectorizer(inputCol="tokens", outputCol="features", vocabSize=100),
-                naive_bayes(),
-            ],
-            "tfidf": [*whitespace_tfidf(), naive_bayes()],
+            "word_hashed": "naive_bayes",
+            "whitespace_hashed": "whitespace_hashed",
+            "vocabulary_100": "vocabulary_100",
+            "tfidf": "tfidf_naive_bayes",
         },
     )
+
+
+# Named pipelines fitted on the balanced train set; each name is fitted once
+# per application and shared by the jobs that score it.
+PIPELINES = {
+    "naive_bayes": lambda: [*word_hashed(), naive_bayes()],
+    "decision_tree": lambda: [*word_hashed(), classifiers.decision_tree()],
+    "random_forest": lambda: [*word_hashed(), classifiers.random_forest()],
+    "logistic_regression": lambda: [*whitespace_tfidf(), classifiers.logistic_regression()],
+    "svm_one_vs_rest": lambda: [*whitespace_tfidf(), classifiers.svm_one_vs_rest(parallelism=OVR_PARALLELISM)],
+    "whitespace_hashed": lambda: [
+        whitespace_tokenizer("sentence", "tokens"),
+        hashing_tf(DEFAULT_WIDTH, "tokens", "features"),
+        naive_bayes(),
+    ],
+    "vocabulary_100": lambda: [
+        word_tokenizer("sentence", "tokens"),
+        TopTermsVectorizer(inputCol="tokens", outputCol="features", vocabSize=100),
+        naive_bayes(),
+    ],
+    "tfidf_naive_bayes": lambda: [*whitespace_tfidf(), naive_bayes()],
+}
