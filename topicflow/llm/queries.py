@@ -12,12 +12,15 @@ from topicflow.llm import (
     language_id,
     mixture_packing,
     near_duplicates,
+    nearest_neighbours,
     quality_classifier,
     repeated_lines,
     token_files,
     web_archives,
 )
+from topicflow.llm.labelled_pages import labelled_pages
 from topicflow.llm.labelled_samples import held_out
+from topicflow.llm.main_text import BlockModel, extract_main_texts
 from topicflow.sources.tables import read_table
 from topicflow.workspace import scratch_path
 
@@ -115,3 +118,16 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("response.record_type").alias("record_type"),
         F.when(revisit, field("stored-page-id").cast("bigint")).alias("refers_to"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of every 50th one."""
+    table = read_table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    queries = table.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
+    return nearest_neighbours.nearest(table, queries, k=5)
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of all pages, by a model trained on labelled page layouts."""
+    texts = extract_main_texts(read_table(spark, sf_dir, "pages"), BlockModel().train(labelled_pages()))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
