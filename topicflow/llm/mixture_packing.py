@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from topicflow.llm import byte_words
 from topicflow.llm.shared_tables import written
 from topicflow.llm.token_files import with_end_id
-from topicflow.llm.word_cached_tokenizer import WordCachedTokenizer
+from topicflow.llm.word_cached_tokenizer import process_tokenizer
 
 _TOKENS = "task INT, doc_id BIGINT, queue STRING, before BIGINT, n BIGINT, ids BINARY"
 PIECES = (
@@ -111,7 +111,7 @@ def queues_of(docs: DataFrame, targets: dict[str, float] | None, capacity: int)
 
 def _tokens(tokenizer_path: str, end_id: int | None, lower: bool, own: frozenset):
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachedTokenizer(tokenizer_path, lower)
+        tokenizer = process_tokenizer(tokenizer_path, lower)
         task, used = TaskContext.get().partitionId(), {}
         for batch in batches:
             for start, stop in byte_words.slices(batch["text"]):

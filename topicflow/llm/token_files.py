@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from topicflow.llm import byte_words, huffman
 from topicflow.llm.shared_tables import written
-from topicflow.llm.word_cached_tokenizer import WordCachedTokenizer
+from topicflow.llm.word_cached_tokenizer import process_tokenizer
 
 #: A block is closed once it holds so many ids. A longer document is one block.
 BLOCK_IDS = 1 << 18
@@ -50,7 +50,7 @@ def with_end_id(ids: np.ndarray, firsts: np.ndarray, end_id: int | None) -> tupl
 
 def _blocks_of_ids(tokenizer_path: str, end_id: int | None, lower: bool):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachedTokenizer(tokenizer_path, lower)
+        tokenizer = process_tokenizer(tokenizer_path, lower)
         shard, block, before = TaskContext.get().partitionId(), 0, 0
         docs, lengths, held, size = [], [], [], 0
 

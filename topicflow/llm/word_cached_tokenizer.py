@@ -11,6 +11,7 @@ than encoding every text, with the same ids.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -115,3 +116,9 @@ class WordCachedTokenizer:
                 self._ids = np.concatenate([self._ids, np.empty(len(self._ids) + int(self._starts[-1]), np.int32)])
             self._ids[used : self._starts[-1]] = np.fromiter(chain.from_iterable(ids), np.int32)
         return slots
+
+
+@lru_cache(maxsize=2)
+def process_tokenizer(path: str, lower: bool = False) -> WordCachedTokenizer:
+    """A tokenizer that remembers its word forms for later tasks of the same process."""
+    return WordCachedTokenizer(path, lower)
