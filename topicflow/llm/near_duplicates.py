@@ -15,8 +15,10 @@ Large groups of copies never meet in one task, nor are all their pairs made:
 1. Documents with equal shingle sets are one class from the start.
 2. In each bucket all classes are compared with one member, the hub. Groups
    found so far are merged, and other hubs are drawn for what is left.
-3. Then only members outside their bucket's largest group are compared with
-   the rest of the bucket, so no proposed link between groups stays unchecked.
+3. What shares a bucket but still lies in different groups is mostly texts with
+   a common passage. Similar sets must share one of their rarest
+   shingles (a ninth of the smaller set and one more, at 80%), so only sets that do are
+   compared, and of these only the ones outside the largest group with that shingle.
 """
 
 from __future__ import annotations
@@ -111,6 +113,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("shared") * 100 >= (F.size("of_a") + F.size("of_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, id, n, group, first): of each set, those of its rarest shingles
+    that another set has too.
+
+    Of ``n`` shingles, all but ``percent`` and one more are given. Two sets that
+    are similar enough share one of these, and it is among the ``first`` of the
+    smaller set, which are fewer: the overlap must reach 2t / (1 + t) of that
+    set for a similarity of t.
+    """
+    sets = sets.select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = sets.groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    shared = sets.join(common, "shingle").groupBy("id", "group", "n").agg(
+        F.sort_array(F.collect_list(F.struct("held_by", "shingle"))).alias("shared")
+    )
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    first = F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1
+    own = F.col("own")  # rarer than all others, but in no other set
+    shared = shared.withColumn("own", F.col("n") - F.size("shared")).where(needed > own).withColumn("shared", F.slice("shared", F.lit(1), (needed - own).cast("int")))
+    rare = shared.select("id", "group", "n", (first - own).alias("firsts"), F.posexplode("shared.shingle").alias("at", "shingle"))
+    return written(rare.select("id", "group", "n", (F.col("at") < F.col("firsts")).alias("first"), "shingle"), "rare-shingles")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
     component_id (the smallest id of its group) and kept (whether it is that).
@@ -142,30 +166,30 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         near = (F.least("n", "n_other") * 100 >= F.greatest("n", "n_other") * percent) & (F.col("group") != F.col("group_other"))
         return rows.where(near).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
-    links, groups = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        grouped = members.withColumn("group", F.col("id"))
-        if groups is not None:
-            grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-            grouped = grouped.withColumn("group", F.coalesce("component", "id")).drop("component")
-        if turn < HUB_ROUNDS:
-            hub = F.min_by(F.struct("id", "n", "group"), F.xxhash64("id", F.lit(turn))).alias("hub")
-            other = grouped.groupBy("band").agg(hub).select(
-                "band", F.col("hub.id").alias("other"), F.col("hub.n").alias("n_other"), F.col("hub.group").alias("group_other")
-            )
-            rows = grouped.join(other, "band")
-        else:
-            grouped = written(grouped, "grouped-members")
-            sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("size"))
-            largest = sizes.groupBy("band").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
-            outside = grouped.join(largest.where("groups > 1"), "band").where(F.col("group") != F.col("largest"))
-            rows = outside.drop("largest", "groups").join(
-                grouped.select("band", F.col("id").alias("other"), F.col("n").alias("n_other"), F.col("group").alias("group_other")),
-                "band",
-            )
-        found = written(_confirmed(pairs_of(rows), sets, percent), "confirmed-links")
+    def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        rows = rows.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        return rows.withColumn("group", F.coalesce("component", "id")).drop("component")
+
+    other = [F.col("id").alias("other"), F.col("n").alias("n_other"), F.col("group").alias("group_other")]
+    grouped, links = members.withColumn("group", F.col("id")), None
+    for turn in range(HUB_ROUNDS):
+        hub = F.min_by(F.struct("id", "n", "group"), F.xxhash64("id", F.lit(turn))).alias("hub")
+        hubs = grouped.groupBy("band").agg(hub).select("band", "hub.*").select("band", *other)
+        found = written(_confirmed(pairs_of(grouped.join(hubs, "band")), sets, percent), "confirmed-links")
         links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        grouped = written(with_groups(members, connected_components(links)), "grouped-members")
+
+    mixed = grouped.groupBy("band").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
+    unsettled = grouped.join(mixed, "band", "left_semi").select("id", "group").distinct()
+    rare = _rarest_shingles(sets.join(unsettled, sets["doc_id"] == unsettled["id"]), percent)
+    sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
+    outside = rare.join(largest.where("groups > 1"), "shingle").where(F.col("group") != F.col("largest"))
+    rows = outside.select("shingle", "id", "n", "group", "first").join(
+        rare.select("shingle", *other, F.col("first").alias("first_other")), "shingle"
+    )
+    rows = rows.where((F.col("first") & (F.col("n") <= F.col("n_other"))) | (F.col("first_other") & (F.col("n_other") <= F.col("n"))))
+    groups = connected_components(links.union(written(_confirmed(pairs_of(rows), sets, percent), "confirmed-links")))
 
     groups = classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select(*same_set, F.coalesce("component", "id").alias("group"))

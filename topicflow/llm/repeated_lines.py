@@ -59,16 +59,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     covered = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
     covered = covered.select(F.col("doc_id").alias("covered_doc"), "starts")
 
-    split = docs.join(covered, F.col("doc_id") == F.col("covered_doc"), "left").withColumn(
-        "lines", F.when(F.col("starts").isNotNull(), F.split("text", AFTER_LINE_END))
-    )
+    rows = docs.select(F.struct("*").alias("row")).join(covered, F.col("row.doc_id") == F.col("covered_doc"), "left")
+    rows = rows.withColumn("lines", F.when(F.col("starts").isNotNull(), F.split("row.text", AFTER_LINE_END)))
     places = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (WINDOW - 1))))
-    kept = split.withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places))
+    rows = rows.withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places))
     joined = F.rtrim(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), ""))
-    cleaned = kept.withColumns(
-        {
-            "text": F.when(F.col("starts").isNull(), F.col("text")).otherwise(joined),
-            "n_lines_removed": F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)),
-        }
-    )
-    return cleaned.select(*docs.columns, "n_lines_removed")
+    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(joined).alias("text")
+    removed = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_lines_removed")
+    given = [name for name in docs.columns if name != "n_lines_removed"]
+    return rows.select(*(text if name == "text" else F.col("row")[name].alias(name) for name in given), removed)
