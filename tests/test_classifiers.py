@@ -9,12 +9,34 @@ from pyspark.sql import functions as F
 
 from topicflow.operators import classifiers
 from topicflow.plans import inputs, training
+from topicflow.workspace import ordered_partitions
 
 
-def test_decision_tree_is_small_and_repeatable(spark, tables):
-    one = training.decision_tree(spark, tables)
-    two = training.decision_tree(spark, tables)
-    assert sorted(one.collect()) == sorted(two.collect())
+def test_refits_on_reordered_rows_predict_the_same(spark, tables):
+    sets = inputs.training_sets(spark, tables)
+    predictions = []
+    for order in (F.asc, F.desc):
+        train, test = training.split_sets(sets.repartition(3, "sentence").orderBy(order("line_id")))
+        model = Pipeline(stages=[*training.word_hashed(), classifiers.random_forest()]).fit(train)
+        predictions.append(sorted(map(tuple, model.transform(test).select("line_id", "prediction").collect())))
+    assert predictions[0] == predictions[1]
+
+
+def test_large_training_sets_use_several_tasks(spark):
+    rows = spark.range(25_000).withColumnRenamed("id", "line_id")
+    assert ordered_partitions(rows, "line_id").rdd.getNumPartitions() == 3
+
+
+def test_replaced_corpus_gives_new_sets(spark, small_tables, tables, scratch):
+    for name, source in (("topic_classes", small_tables), ("article_lines", small_tables)):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = inputs.training_sets(spark, scratch).count()
+    spark.read.parquet(f"{tables}/article_lines.parquet").write.mode("overwrite").parquet(f"{scratch}/article_lines.parquet")
+    spark.catalog.refreshByPath(f"{scratch}/article_lines.parquet")
+    assert inputs.training_sets(spark, scratch).count() > 2 * before
+
+
+def test_decision_tree_is_small(spark, tables):
     train, _ = training.split_sets(inputs.training_sets(spark, tables))
     model = Pipeline(stages=[*training.word_hashed(), classifiers.decision_tree()]).fit(train)
     tree = model.stages[-1]

@@ -50,3 +50,22 @@ def test_encoded_results_omit_nulls_in_order(spark):
     assert values[0] == '{"prediction":2.0,"id":"7","original":"Grüße"}'
     assert values[1] == '{"prediction":1.0}'
     assert json.loads(values[0])["original"] == "Grüße"
+
+
+def test_only_one_strict_json_object_is_a_message(spark):
+    # Made-up broken records: each is something that lenient readers accept.
+    bad = ["{'id':1,'sentence':'a'}", '{"sentence":"a"}{"sentence":"b"}', '{"sentence":"a"} }', '{"sentence":NaN}', '{"sentence":"a"},{"sentence":"b"}', "", "7", "null"]
+    rows = messages.decode(spark.createDataFrame([(v,) for v in bad], "value STRING")).collect()
+    assert [r["value"] for r in rows if r["corrupt"] is not True or r["sentence"] is not None] == []
+
+
+def test_numbers_keep_their_digits(spark):
+    values = ['{"id":1.50,"original":{"id":2}}', '{"id":1e5,"sentence":"1.5"}', '{"id":-7}']
+    rows = messages.decode(spark.createDataFrame([(v,) for v in values], "value STRING")).collect()
+    assert [r["id"] for r in rows] == ["1.50", "1e5", "-7"]
+    assert rows[1]["sentence"] == "1.5"
+
+
+def test_values_are_parsed_once(spark):
+    plan = messages.filter_scorable(_decoded(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -41,12 +41,12 @@ def test_windowed_counts_match_batch_with_late_records(spark, small_tables, scra
     records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
     src = os.path.join(scratch, "src")
     _write_parts(spark, records, src, 5, range(5))
+    late = records.limit(40).withColumn("kafka_ts", F.expr("kafka_ts - INTERVAL 30 DAYS"))
+    late.coalesce(1).write.parquet(os.path.join(src, "p9"))  # made-up: comes last, a month late
+    records = records.union(late)
     stream = topic.read_record_files(spark, f"{src}/*", 1)
     scored = classify.accepted(classify.score_records(stream, model))
-    result = jobs.run_aggregate(
-        spark, trends.windowed_class_counts(scored, "1 hour", "4 days"), ["window_start", "prediction"],
-        os.path.join(scratch, "trend"),
-    )
+    result = jobs.run_counts(spark, scored, trends.windowed_class_counts, os.path.join(scratch, "trend"))
     batch_scored = classify.accepted(classify.score_records(records, model))
     batch = batch_scored.groupBy(F.window("kafka_ts", "1 hour").alias("w"), "prediction").count().select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "prediction", F.col("count").alias("n")
@@ -73,7 +73,7 @@ def test_running_totals_survive_a_restart(spark, small_tables, scratch):
     def totals(out):
         stream = topic.read_record_files(spark, f"{src}/*", 1)
         scored = classify.accepted(classify.score_records(stream, model))
-        return jobs.run_aggregate(spark, trends.running_class_counts(scored), ["prediction"], out)
+        return jobs.run_counts(spark, scored, trends.class_counts, out)
 
     _write_parts(spark, records, src, 4, [0, 1])
     restarted = os.path.join(scratch, "restarted")
@@ -93,7 +93,7 @@ def test_offsets_only_grow_across_micro_batches(spark, small_tables, scratch):
     stream = topic.read_record_files(spark, f"{src}/*", 1).select("kafka_partition", "kafka_offset", "value")
     query = (
         stream.writeStream.option("checkpointLocation", os.path.join(scratch, "ck"))
-        .foreachBatch(topic.update_log_writer(log))
+        .foreachBatch(lambda batch, i: batch.withColumn("batch_id", F.lit(i)).write.mode("append").parquet(log))
         .trigger(availableNow=True)
         .start()
     )
@@ -110,20 +110,14 @@ def test_offsets_only_grow_across_micro_batches(spark, small_tables, scratch):
         assert all(prev[1] < nxt[0] for prev, nxt in zip(batches, batches[1:]))
 
 
-def test_compacted_update_log_gives_the_same_totals(spark, small_tables, scratch):
-    model = inputs.corpus_model(spark, small_tables)
-    records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
-    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "counts")
-
-    def run():
-        stream = topic.read_record_files(spark, f"{src}/*", 1)
-        scored = classify.accepted(classify.score_records(stream, model))
-        return jobs.run_aggregate(spark, trends.running_class_counts(scored), ["prediction"], out)
-
-    _write_parts(spark, records, src, 4, [0, 1])
-    run()
-    topic.compact_update_log(spark, os.path.join(out, "updates"), ["prediction"])
-    _write_parts(spark, records, src, 4, [2, 3])
-    result = run()
-    batch = classify.accepted(classify.score_records(records, model)).groupBy("prediction").count()
-    assert Counter(map(tuple, result.collect())) == Counter(map(tuple, batch.collect()))
+def test_repeated_batches_count_once_and_rejects_not_at_all(spark, small_tables, scratch):
+    schema = "prediction DOUBLE, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, msg_key STRING, value STRING"
+    rows = spark.createDataFrame([(1.0, 0, i, None, None, None) for i in range(5)], schema)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    rows.coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(schema).parquet(src)
+    for checkpoint in ("first", "again"):  # the same batch once more, as after a failure
+        topic.run_to_end(topic.count_batches(stream, trends.class_counts, os.path.join(scratch, checkpoint), out, jobs.AVAILABLE_NOW))
+    assert [tuple(r) for r in topic.read_counts(spark, out).collect()] == [(1.0, 5)]
+    none = jobs.run_counts(spark, stream.where("prediction > 9"), trends.class_counts, os.path.join(scratch, "none"))
+    assert none.collect() == []

@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Reasons a record cannot be scored, checked in this order.
 REASON_NULL_VALUE = "null_value"
 REASON_BAD_JSON = "bad_json"
@@ -29,33 +27,33 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
-def _with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+#: What the JSON reader would accept beyond the standard.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _as_written(field: Column, name: str, value: Column) -> Column:
+    """A field's text; for a number with a fraction or exponent, which the
+    reader rewrites, the digits as they stand in ``value``."""
+    numbers = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == field.try_cast("double"))
+    return F.when(field.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & field.rlike("[.E]"), F.coalesce(F.get(same, F.lit(0)), field)).otherwise(field)
 
 
 def decode(df: DataFrame, value_col: str = "value", schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Add the message fields and a ``corrupt`` flag to each record.
 
-    ``corrupt`` is true when a non-null value is not one JSON object (the
-    parser fails, the text is a JSON array or scalar, or text follows the
-    closing brace); its fields are then null. A null value gives
-    ``corrupt = null`` so that callers can tell tombstones apart.
+    ``corrupt`` is true when a non-null value is not exactly one JSON object;
+    its fields are then null. A null value gives ``corrupt = null`` so that
+    callers can tell tombstones apart.
     """
-    parsed = F.from_json(
-        F.col(value_col),
-        _with_corrupt_field(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
     value = F.col(value_col)
-    is_object_text = F.regexp_like(value, F.lit(r"(?s)^\s*\{.*\}\s*$"))
-    corrupt = F.when(value.isNull(), F.lit(None).cast("boolean")).otherwise(
-        parsed[CORRUPT_FIELD].isNotNull() | ~is_object_text
-    )
-    out = df.withColumn("_parsed", parsed).withColumn("corrupt", corrupt)
-    fields = [
-        F.when(~F.col("corrupt"), F.col("_parsed")[f.name]).alias(f.name) for f in schema.fields
-    ]
-    return out.select(*[c for c in df.columns], *fields, "corrupt")
+    # As the only element of an array, a value can't have anything before or after it.
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), _STRICT)
+    # The explode keeps the optimizer from parsing once more for each use of a field.
+    out = df.select(*df.columns, F.explode(F.array(parsed)).alias("_parsed"))
+    message = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))
+    fields = [_as_written(message[f.name], f.name, value).alias(f.name) if f.dataType == T.StringType() else message[f.name].alias(f.name) for f in schema.fields]
+    return out.select(*df.columns, *fields, F.when(value.isNotNull(), message.isNull()).alias("corrupt"))
 
 
 def reject_reason(value_col: str = "value", sentence_col: str = "sentence") -> Column:

@@ -85,8 +85,8 @@ def balanced_sample(
     while True:
         found = {r["label"]: r["m"] for r in survivors.groupBy("label").agg(F.count(F.lit(1)).alias("m")).collect()}
         short = [lb for lb, m in counts.items() if found.get(lb, 0) < min(n, m)]
-        if not short:
-            break
+        if not short or (widen and all(_survivor_fraction(counts[lb], n, widen) >= 1 for lb in short)):
+            break  # complete, or the corpus has lost rows since it was counted
         # The bound kept too few rows of these classes (rare): double it and
         # draw them again; once the share reaches 1 the class is small anyway.
         widen += 1

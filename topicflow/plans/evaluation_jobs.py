@@ -14,7 +14,7 @@ from topicflow.functions import messages
 from topicflow.operators import metrics
 from topicflow.plans import inputs
 from topicflow.plans.models import best_of, describe_model, load_model, save_model
-from topicflow.plans.training import split_sets
+from topicflow.plans.training import test_rows
 from topicflow.sources.tables import read_table
 from topicflow.workspace import materialize, read_latest, scratch_path, write_versioned
 
@@ -126,7 +126,7 @@ def predictions_export(spark: SparkSession, tables: str, folder: str | None = No
     of ``folder`` that replaces the earlier one) and read it back."""
     folder = folder or scratch_path(spark, "predictions")
     model = inputs.news_model(spark, tables)
-    _, test = split_sets(inputs.training_sets(spark, tables))
+    test = test_rows(inputs.training_sets(spark, tables))
     scored = model.transform(test).select(
         "label", "prediction", F.col("tokens").alias("filtered")
     )

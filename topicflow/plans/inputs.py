@@ -16,8 +16,8 @@ from topicflow.functions.randomness import DEFAULT_SEED
 from topicflow.functions.text import collect_stop_words
 from topicflow.operators.labels import ClassList, assign_labels, load_class_list
 from topicflow.operators.sampling import DEFAULT_CAP
-from topicflow.sources.tables import read_table
-from topicflow.workspace import has_version, read_latest, work_root
+from topicflow.sources.tables import read_table, table_path
+from topicflow.workspace import has_version, read_latest, table_state, work_root
 
 TOPIC_CLASSES = "topic_classes"
 ARTICLE_LINES = "article_lines"
@@ -49,8 +49,10 @@ def stop_words(spark: SparkSession, tables: str) -> list[str]:
 
 
 def shared_folder(spark: SparkSession, purpose: str, tables: str) -> str:
-    """A folder for results derived from ``tables``, reused within the application."""
-    digest = hashlib.sha1(tables.encode("utf-8")).hexdigest()[:12]
+    """A folder for results derived from the corpus in ``tables``, reused within
+    the application until the corpus or the class list is replaced."""
+    state = table_state(spark, *(table_path(tables, name) for name in (TOPIC_CLASSES, ARTICLE_LINES)))
+    digest = hashlib.sha1(f"{tables} {state}".encode()).hexdigest()[:12]
     return f"{work_root(spark).rstrip('/')}/{purpose}-{digest}"
 
 

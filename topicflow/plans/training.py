@@ -29,7 +29,7 @@ from topicflow.plans.models import (
     tune_word_hashed_naive_bayes,
     word_hashed_naive_bayes,
 )
-from topicflow.workspace import materialize, read_latest, right_size, write_versioned
+from topicflow.workspace import materialize, ordered_partitions, read_latest, write_versioned
 
 TFIDF_WIDTH = 15_000
 FOREST_WIDTH = 262_144
@@ -67,9 +67,13 @@ def build_training_sets(
     return train.unionByName(test)
 
 
+def test_rows(sets: DataFrame) -> DataFrame:
+    return sets.where(F.col("split") == "test")
+
+
 def split_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(train, test); the training side is packed into as few tasks as its size needs."""
-    return right_size(sets.where(F.col("split") == "train")), sets.where(F.col("split") == "test")
+    """(train, test); the training side in partitions that depend on its rows alone."""
+    return ordered_partitions(sets.where(F.col("split") == "train"), "line_id"), test_rows(sets)
 
 
 # ---------------------------------------------------------------- naive Bayes
@@ -134,7 +138,7 @@ def stopword_free_tfidf(words: list[str], width: int = FOREST_WIDTH) -> list:
 def _fit_and_score(spark: SparkSession, tables: str, name: str) -> tuple[ClassList, DataFrame]:
     """Score the test set with the named pipeline (fitted once on the train set)."""
     class_list = inputs.classes(spark, tables)
-    _, test = split_sets(inputs.training_sets(spark, tables))
+    test = test_rows(inputs.training_sets(spark, tables))
     model = inputs.trained_pipeline(spark, tables, name, PIPELINES[name])
     return class_list, model.transform(test)
 
@@ -203,7 +207,7 @@ def forest_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
         ]
 
     class_list = inputs.classes(spark, tables)
-    _, test = split_sets(inputs.training_sets(spark, tables))
+    test = test_rows(inputs.training_sets(spark, tables))
     model = inputs.trained_pipeline(spark, tables, "forest_no_stopwords", stages)
     return metrics.class_metrics(metrics.confusion_counts(model.transform(test)), class_list)
 
@@ -219,7 +223,7 @@ def _summary_row(name_col: str, name: str, scored: DataFrame) -> DataFrame:
 
 def _compare(spark: SparkSession, tables: str, name_col: str, rows_to_pipelines: dict[str, str]) -> DataFrame:
     """Test accuracy and weighted F1 of each named pipeline on one split, one row each."""
-    _, test = split_sets(inputs.training_sets(spark, tables))
+    test = test_rows(inputs.training_sets(spark, tables))
     rows = None
     for row_name, pipeline in rows_to_pipelines.items():
         model = inputs.trained_pipeline(spark, tables, pipeline, PIPELINES[pipeline])

@@ -8,6 +8,8 @@ the same plans run on ``read_kafka`` with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,46 +72,30 @@ def stream_classify_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     return _classified(spark, tables, model)
 
 
-def run_aggregate(
-    spark: SparkSession, aggregated: DataFrame, keys: list[str], out: str, trigger=None
+def run_counts(
+    spark: SparkSession, accepted: DataFrame, count: Callable[[DataFrame], DataFrame], out: str, trigger=None
 ) -> DataFrame:
-    """Run a streaming aggregate in update mode into an update log under ``out``;
-    returns the latest row per key (the result so far)."""
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(topic.update_log_writer(f"{out}/updates"))
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    """Count a stream batch by batch under ``out``; returns the sums so far."""
+    query = topic.count_batches(accepted, count, f"{out}/_checkpoint", f"{out}/counts", trigger or AVAILABLE_NOW)
     topic.run_to_end(query)
-    return topic.read_update_log(spark, f"{out}/updates", keys)
+    return topic.read_counts(spark, f"{out}/counts")
 
 
-def _aggregate_stream(spark: SparkSession, tables: str, build, keys: list[str], purpose: str) -> DataFrame:
-    model = inputs.news_model(spark, tables)
-    scored = classify.accepted(classify.score_records(record_stream(spark, tables), model))
-    return run_aggregate(spark, build(scored), keys, scratch_path(spark, purpose))
+def _accepted_stream(spark: SparkSession, tables: str) -> DataFrame:
+    return classify.accepted(classify.score_records(record_stream(spark, tables), inputs.news_model(spark, tables)))
 
 
-def topic_trend(
-    spark: SparkSession, tables: str, width: str = trends.DEFAULT_WIDTH, lateness: str = trends.DEFAULT_LATENESS
-) -> DataFrame:
+def topic_trend(spark: SparkSession, tables: str, width: str = trends.DEFAULT_WIDTH) -> DataFrame:
     """Accepted records per predicted class per time window of the record time."""
-    result = _aggregate_stream(
-        spark,
-        tables,
-        lambda s: trends.windowed_class_counts(s, width, lateness),
-        ["window_start", "prediction"],
-        "topic-trend",
-    )
-    return result.select("window_start", "window_end", "prediction", "n")
+    out = scratch_path(spark, "topic-trend")
+    counts = run_counts(spark, _accepted_stream(spark, tables), lambda b: trends.windowed_class_counts(b, width), out)
+    return counts.select("window_start", "window_end", "prediction", "n")
 
 
 def stream_class_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of accepted records per predicted class."""
-    result = _aggregate_stream(spark, tables, trends.running_class_counts, ["prediction"], "class-counts")
-    return result.select("prediction", "n")
+    out = scratch_path(spark, "class-counts")
+    return run_counts(spark, _accepted_stream(spark, tables), trends.class_counts, out).select("prediction", "n")
 
 
 def classify_lines(spark: SparkSession, path: str, model: PipelineModel, out: str, trigger=None) -> DataFrame:

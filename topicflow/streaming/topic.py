@@ -133,59 +133,31 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that appends each batch's updated rows under
-    ``batch_id=<id>`` in ``path``.
+def count_batches(
+    rows: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    path: str,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Start a stream that counts each micro-batch of ``rows`` by itself.
 
-    Replaying a batch after a failure appends the same rows again; readers
-    take the newest batch per key, so repeats do not change the result.
+    ``count`` turns a batch into rows with a count ``n``. They are written to
+    the batch's own folder below ``path``; a batch that is repeated writes that folder anew.
     """
+    spark = rows.sparkSession
+    schema = count(spark.createDataFrame([], rows.schema)).schema
+    # A topic without any record still has a result, with no rows.
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("append")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
-def _snapshots(path: str) -> str:
-    return f"{path.rstrip('/')}_snapshots"
-
+        count(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Latest value of every key in an update log (the final result table).
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**dict(trigger or DEFAULT_TRIGGER)).start()
 
-    When the log has been compacted, the newest snapshot stands in for every
-    batch up to the one it covers, and only later batches are read (the
-    batch_id partitions prune the rest).
-    """
-    from pyspark.sql.window import Window
-
-    from topicflow.workspace import has_version, read_latest
-
-    log = spark.read.parquet(path)
-    if has_version(spark, _snapshots(path)):
-        snapshot = read_latest(spark, _snapshots(path))
-        through = snapshot.agg(F.max("batch_id")).first()[0]
-        if through is not None:
-            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(through)), allowMissingColumns=True)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
-
-
-def compact_update_log(spark: SparkSession, path: str, keys: list[str]) -> str:
-    """Write the newest row per key as a new snapshot version of the log.
-
-    Later reads start from the snapshot and read only newer batches, so the
-    cost of reading a long-running aggregate stays bounded by the key count
-    plus the batches since the last compaction. Nothing is deleted.
-    """
-    from topicflow.workspace import write_versioned
 
-    through = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    current = read_update_log(spark, path, keys).withColumn("batch_id", F.lit(through).cast("bigint"))
-    return write_versioned(current, _snapshots(path))
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts of all batches below ``path``, summed."""
+    counts = spark.read.parquet(path).drop("batch_id")
+    return counts.groupBy(*(name for name in counts.columns if name != "n")).agg(F.sum("n").alias("n"))

@@ -1,10 +1,9 @@
-"""Stateful stream aggregates: class counts per time window and running totals.
+"""Counts over a stream: per class and time window, and per class overall.
 
-Both run in update mode and append each micro-batch's changed rows, tagged
-with the batch id, to an update log; the newest row per key is the result.
-Window state is kept until the watermark (the latest record time minus the
-allowed lateness) passes the window's end, so late records within that bound
-still count in their own window.
+Each micro-batch is counted on its own and its counts are kept under its batch
+number; the result is their sum. So a record counts in its own window however
+late it comes, no state has to be held or dropped, and a batch that runs
+again after a failure replaces its own counts.
 """
 
 from __future__ import annotations
@@ -13,30 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = "1 hour"
-DEFAULT_LATENESS = "7 days"
 
 
-def windowed_class_counts(
-    accepted: DataFrame,
-    width: str = DEFAULT_WIDTH,
-    lateness: str = DEFAULT_LATENESS,
-    time_col: str = "kafka_ts",
-) -> DataFrame:
+def windowed_class_counts(accepted: DataFrame, width: str = DEFAULT_WIDTH, time_col: str = "kafka_ts") -> DataFrame:
     """Records per predicted class per tumbling window of ``width`` (epoch aligned)."""
-    window = F.window(F.col(time_col), width)
-    return (
-        accepted.withWatermark(time_col, lateness)
-        .groupBy(window.alias("w"), F.col("prediction"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "prediction",
-            "n",
-        )
-    )
-
-
-def running_class_counts(accepted: DataFrame) -> DataFrame:
-    """Running totals of records per predicted class."""
-    return accepted.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
+    counts = accepted.groupBy(F.window(time_col, width).alias("w"), "prediction").agg(F.count("*").alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "prediction", "n")
+
+
+def class_counts(accepted: DataFrame) -> DataFrame:
+    """Records per predicted class."""
+    return accepted.groupBy("prediction").agg(F.count("*").alias("n"))

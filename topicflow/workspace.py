@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,11 @@ def has_version(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds at least one recorded version."""
     try:
         latest_version_path(spark, folder)
-    except Exception:
+    except FileNotFoundError:
+        return False
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
@@ -104,14 +109,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Repartition a bounded training table to about ``rows_per_partition`` rows per task.
+def ordered_partitions(df: DataFrame, key: str, rows_per_partition: int = 10_000) -> DataFrame:
+    """A bounded training table in partitions that depend on its rows alone.
 
-    Iterative learners run one or more Spark jobs per iteration; on a capped
-    training set most of that time is per-task overhead, so the table is
-    packed into as few partitions as its size needs (and then cached by the
-    learner). The row count is one cheap action on an already written table.
+    Learners draw their samples by partition and row order, so the same rows
+    give the same model however they arrive; each fit runs in one task per
+    ``rows_per_partition`` rows. The row count is one cheap action on an
+    already written table.
     """
-    rows = df.count()
-    parts = max(1, -(-rows // rows_per_partition))
-    return df.repartition(parts)
+    parts = max(1, -(-df.count() // rows_per_partition))
+    return df.repartition(parts, key).sortWithinPartitions(key)
+
+
+def table_state(spark: SparkSession, *paths: str) -> str:
+    """A short code of the tables' files: it changes when a table is replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    row = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return f"{files.agg(F.sum(row)).first()[0] or 0:x}".replace("-", "m")
