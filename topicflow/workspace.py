@@ -125,4 +125,4 @@ def table_state(spark: SparkSession, *paths: str) -> str:
     """A short code of the tables' files: it changes when a table is replaced."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
     row = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    return f"{files.agg(F.sum(row)).first()[0] or 0:x}".replace("-", "m")
+    return str(files.agg(F.sum(row)).first()[0] or 0)
