@@ -60,11 +60,20 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     covered = covered.select(F.col("doc_id").alias("covered_doc"), "starts")
 
     rows = docs.select(F.struct("*").alias("row")).join(covered, F.col("row.doc_id") == F.col("covered_doc"), "left")
-    rows = rows.withColumn("lines", F.when(F.col("starts").isNotNull(), F.split("row.text", AFTER_LINE_END)))
+    # One-element explodes keep the optimizer from splitting a text once more for each line.
+    lines = F.when(F.col("starts").isNotNull(), F.split("row.text", AFTER_LINE_END))
+    rows = rows.select("row", "starts", F.explode(F.array(lines)).alias("lines"))
     places = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (WINDOW - 1))))
-    rows = rows.withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places)
+    rows = rows.select("row", "starts", "lines", F.explode(F.array(kept)).alias("kept"))
     joined = F.rtrim(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), ""))
-    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(joined).alias("text")
-    removed = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_lines_removed")
+    cleaned = F.struct(
+        F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(joined).alias("text"),
+        F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_lines_removed"),
+    )
+    rows = rows.select("row", F.explode(F.array(cleaned)).alias("cleaned"))
     given = [name for name in docs.columns if name != "n_lines_removed"]
-    return rows.select(*(text if name == "text" else F.col("row")[name].alias(name) for name in given), removed)
+    return rows.select(
+        *(F.col("cleaned.text") if name == "text" else F.col("row")[name].alias(name) for name in given),
+        "cleaned.n_lines_removed",
+    )
