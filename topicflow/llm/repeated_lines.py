@@ -59,21 +59,20 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     covered = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
     covered = covered.select(F.col("doc_id").alias("covered_doc"), "starts")
 
-    rows = docs.select(F.struct("*").alias("row")).join(covered, F.col("row.doc_id") == F.col("covered_doc"), "left")
-    # One-element explodes keep the optimizer from splitting a text once more for each line.
-    lines = F.when(F.col("starts").isNotNull(), F.split("row.text", AFTER_LINE_END))
-    rows = rows.select("row", "starts", F.explode(F.array(lines)).alias("lines"))
+    # Numbered columns, as those of ``docs`` may have any names.
+    given = {name: f"given_{i}" for i, name in enumerate(docs.columns)}
+    rows = docs.select(*(F.col(name).alias(number) for name, number in given.items()))
+    rows = rows.join(covered, F.col(given["doc_id"]) == F.col("covered_doc"), "left")
+    # One-element arrays are unfolded to keep the optimizer from splitting a text once more for each line.
+    lines = F.when(F.col("starts").isNotNull(), F.split(given["text"], AFTER_LINE_END))
+    rows = rows.select(*given.values(), "starts", F.explode(F.array(lines)).alias("lines"))
     places = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (WINDOW - 1))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places)
-    rows = rows.select("row", "starts", "lines", F.explode(F.array(kept)).alias("kept"))
+    rows = rows.select(*given.values(), "starts", "lines", F.explode(F.array(kept)).alias("kept"))
     joined = F.rtrim(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), ""))
-    cleaned = F.struct(
-        F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(joined).alias("text"),
-        F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_lines_removed"),
-    )
-    rows = rows.select("row", F.explode(F.array(cleaned)).alias("cleaned"))
-    given = [name for name in docs.columns if name != "n_lines_removed"]
-    return rows.select(
-        *(F.col("cleaned.text") if name == "text" else F.col("row")[name].alias(name) for name in given),
-        "cleaned.n_lines_removed",
-    )
+    text = F.when(F.col("starts").isNull(), F.col(given["text"])).otherwise(joined)
+    removed = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0))
+    rows = rows.select(*given.values(), F.inline(F.array(F.struct(text.alias("cleaned"), removed.alias("removed")))))
+    given["text"] = "cleaned"
+    others = [F.col(number).alias(name) for name, number in given.items() if name != "n_lines_removed"]
+    return rows.select(*others, F.col("removed").alias("n_lines_removed"))
