@@ -19,6 +19,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="topicflow", description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder of the Parquet input tables")
     parser.add_argument("--model", required=True, help="model folder (new versions are added to it)")
+    parser.add_argument("--corpus", help="folder of class folders of text files to learn from, instead of the lines table")
+    parser.add_argument("--saved-model", action="store_true", help="classify with the newest saved model, without training")
     parser.add_argument("--output", required=True, help="folder for stream checkpoints and file output")
     parser.add_argument("--bootstrap-servers", help="Kafka brokers; without them the topic table is replayed")
     parser.add_argument("--source-topic", default="tweet")
@@ -37,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         quarantine_topic=args.quarantine_topic,
         trigger=trigger,
     )
-    run(spark, args.tables, args.model, args.output, settings, await_stream=True)
+    run(spark, args.tables, args.model, args.output, settings, train=not args.saved_model, corpus_folder=args.corpus)
 
 
 if __name__ == "__main__":

@@ -122,12 +122,9 @@ def summary(confusion: DataFrame) -> DataFrame:
 
 
 def print_report(confusion: DataFrame, title: str) -> None:
-    """Print accuracy and per-class precision and recall (a small collect)."""
+    """Print accuracy, and one line per class with its rates (a small collect)."""
     acc = accuracy(confusion).collect()[0]
     rates = with_rates(per_class_counts(confusion)).orderBy("label").collect()
-    print(f"== {title}")
-    print(f"Accuracy = {acc['accuracy']} ({acc['n_correct']}/{acc['n_rows']})")
+    print(f"{title}: {acc['n_correct']} of {acc['n_rows']} rows right, accuracy {acc['accuracy']}")
     for r in rates:
-        print(f"Precision({r['label']}) = {r['precision']}")
-    for r in rates:
-        print(f"Recall({r['label']}) = {r['recall']}")
+        print(f"  class {r['label']:g}: precision {r['precision']}, recall {r['recall']}")

@@ -45,39 +45,42 @@ def run(
     output: str,
     settings: StreamSettings | None = None,
     await_stream: bool = True,
+    train: bool = True,
+    corpus_folder: str | None = None,
 ) -> DataFrame | None:
-    """Train, save, evaluate, then classify the topic (see module docstring)."""
+    """Train, save, evaluate, then classify the topic (see module docstring).
+
+    Without ``train`` the newest model in ``model_folder`` is used as it is.
+    With ``corpus_folder`` the model learns from class folders of text files.
+    """
     settings = settings or StreamSettings()
-    train_and_evaluate(spark, tables, model_folder).show(truncate=False)
+    if train:
+        train_and_evaluate(spark, tables, model_folder, corpus_folder).show(truncate=False)
+        evaluate_saved_model(spark, tables, model_folder)
     model = load_model(spark, model_folder)
-    evaluate_saved_model(spark, tables, model_folder)
     if settings.bootstrap_servers:
         records = topic.read_kafka(
             spark, settings.bootstrap_servers, settings.source_topic, options=settings.kafka_options
         )
-        sink_options = {"kafka.bootstrap.servers": settings.bootstrap_servers}
-        fmt, path = "kafka", None
+        sink = {"kafka_options": {"kafka.bootstrap.servers": settings.bootstrap_servers}}
     else:
         records = topic.read_record_files(spark, topic.stream_glob(table_path(tables, inputs.TWEET_MESSAGES)))
-        sink_options, fmt, path = {}, "json", f"{output}/topics"
-    routed = classify.route(
-        classify.score_records(records, model), settings.result_topic, settings.quarantine_topic
-    )
-    query = topic.start_sink(
-        routed,
-        checkpoint=f"{output}/_checkpoint",
-        fmt=fmt,
-        path=path,
+        sink = {"path": f"{output}/topics"}
+    query = classify.publish(
+        records,
+        model,
+        f"{output}/_checkpoint",
+        result_topic=settings.result_topic,
+        quarantine_topic=settings.quarantine_topic,
         trigger=settings.trigger,
-        options=sink_options,
-        partition_by="topic" if fmt != "kafka" else None,
+        **sink,
     )
     if not await_stream:
         return None
     topic.run_to_end(query)
-    if fmt == "kafka":
+    if settings.bootstrap_servers:
         return None
-    return classify.parse_results(topic.read_published(spark, path, settings.result_topic))
+    return classify.parse_results(topic.read_published(spark, sink["path"], settings.result_topic))
 
 
 def replay(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ from topicflow.functions.randomness import DEFAULT_SEED
 from topicflow.functions.text import collect_stop_words
 from topicflow.operators.labels import ClassList, assign_labels, load_class_list
 from topicflow.operators.sampling import DEFAULT_CAP
+from topicflow.sources.corpus import keyed_lines, labelled_texts, read_class_folders
 from topicflow.sources.tables import read_table, table_path
 from topicflow.workspace import has_version, read_latest, table_state, work_root
 
@@ -33,14 +34,20 @@ def classes(spark: SparkSession, tables: str) -> ClassList:
     return load_class_list(read_table(spark, tables, TOPIC_CLASSES))
 
 
-def labelled_corpus(spark: SparkSession, tables: str, class_list: ClassList | None = None) -> DataFrame:
+def labelled_corpus(
+    spark: SparkSession, tables: str, class_list: ClassList | None = None, corpus_folder: str | None = None
+) -> DataFrame:
+    """Labelled lines of the ``article_lines`` table, or of the class folders of
+    text files below ``corpus_folder`` if that is given."""
     class_list = class_list or classes(spark, tables)
-    return assign_labels(read_table(spark, tables, ARTICLE_LINES), class_list)
+    if corpus_folder:
+        lines = keyed_lines(read_class_folders(spark, corpus_folder, class_list.names))
+    else:
+        lines = read_table(spark, tables, ARTICLE_LINES)
+    return assign_labels(lines, class_list)
 
 
 def labelled_posts(spark: SparkSession, tables: str) -> DataFrame:
-    from topicflow.sources.corpus import labelled_texts
-
     return labelled_texts(read_table(spark, tables, LABELLED_TWEETS))
 
 
@@ -48,23 +55,27 @@ def stop_words(spark: SparkSession, tables: str) -> list[str]:
     return collect_stop_words(read_table(spark, tables, STOP_WORDS))
 
 
-def shared_folder(spark: SparkSession, purpose: str, tables: str) -> str:
-    """A folder for results derived from the corpus in ``tables``, reused within
-    the application until the corpus or the class list is replaced."""
-    state = table_state(spark, *(table_path(tables, name) for name in (TOPIC_CLASSES, ARTICLE_LINES)))
+def shared_folder(spark: SparkSession, purpose: str, tables: str, corpus_folder: str | None = None) -> str:
+    """A folder for results derived from the corpus, reused within the
+    application until the corpus or the class list is replaced."""
+    state = table_state(spark, table_path(tables, TOPIC_CLASSES), corpus_folder or table_path(tables, ARTICLE_LINES))
     digest = hashlib.sha1(f"{tables} {state}".encode()).hexdigest()[:12]
     return f"{work_root(spark).rstrip('/')}/{purpose}-{digest}"
 
 
 def training_sets(
-    spark: SparkSession, tables: str, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: str,
+    cap: int = DEFAULT_CAP,
+    seed: int = DEFAULT_SEED,
+    corpus_folder: str | None = None,
 ) -> DataFrame:
     """The balanced train/test sets (line_id, label, class_name, sentence, split)."""
     from topicflow.plans.training import build_training_sets
 
-    folder = shared_folder(spark, f"training-sets-c{cap}-s{seed}", tables)
+    folder = shared_folder(spark, f"training-sets-c{cap}-s{seed}", tables, corpus_folder)
     if not (has_version(spark, f"{folder}/train") and has_version(spark, f"{folder}/test")):
-        build_training_sets(spark, tables, folder, cap=cap, seed=seed)
+        build_training_sets(spark, tables, folder, cap, seed, corpus_folder)
     return read_latest(spark, f"{folder}/train").unionByName(read_latest(spark, f"{folder}/test"))
 
 

@@ -51,19 +51,26 @@ def balanced_sets(labelled: DataFrame, classes: ClassList, cap: int = DEFAULT_CA
 
 
 def build_training_sets(
-    spark: SparkSession, tables: str, folder: str, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: str,
+    folder: str,
+    cap: int = DEFAULT_CAP,
+    seed: int = DEFAULT_SEED,
+    corpus_folder: str | None = None,
 ) -> DataFrame:
     """Build the balanced sets and write them as ``<folder>/train`` and ``<folder>/test``.
 
-    Prints the train and test row counts and returns both tables, read back.
+    The lines come from the ``article_lines`` table, or from the class folders
+    below ``corpus_folder``. Prints the sizes of both sets and returns them, read back.
     """
     class_list = inputs.classes(spark, tables)
-    sets = materialize(balanced_sets(inputs.labelled_corpus(spark, tables, class_list), class_list, cap, seed))
+    labelled = inputs.labelled_corpus(spark, tables, class_list, corpus_folder)
+    sets = materialize(balanced_sets(labelled, class_list, cap, seed))
     for side in ("train", "test"):
         write_versioned(sets.where(F.col("split") == side), f"{folder.rstrip('/')}/{side}")
     train = read_latest(spark, f"{folder.rstrip('/')}/train")
     test = read_latest(spark, f"{folder.rstrip('/')}/test")
-    print(f"training:{train.count()}  testing:{test.count()}")
+    print(f"Balanced sets: {train.count()} lines to learn from, {test.count()} held out")
     return train.unionByName(test)
 
 
@@ -89,13 +96,15 @@ def train_untuned(spark: SparkSession, tables: str, num_features: int = DEFAULT_
     return metrics.class_metrics(confusion, class_list)
 
 
-def train_and_evaluate(spark: SparkSession, tables: str, model_folder: str) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession, tables: str, model_folder: str, corpus_folder: str | None = None
+) -> DataFrame:
     """The flagship: tune the hash width by 5-fold cross-validation, save the
     tuned model in ``model_folder``, report per-class test metrics."""
     class_list = inputs.classes(spark, tables)
-    train, test = split_sets(inputs.training_sets(spark, tables))
+    train, test = split_sets(inputs.training_sets(spark, tables, corpus_folder=corpus_folder))
     tuned = tune_word_hashed_naive_bayes(train, class_list)
-    print(f"numFeatures = {tuned.num_features}")
+    print(f"Best hash width: {tuned.num_features} buckets")
     save_model(spark, tuned.model, model_folder)
     write_versioned(cv_table(spark, tuned), f"{model_folder.rstrip('/')}/{CV_SCORES}")
     confusion = materialize(metrics.confusion_counts(tuned.model.transform(test)))

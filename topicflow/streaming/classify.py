@@ -9,13 +9,18 @@ text model, so there is no shuffle between source and sink.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from topicflow.functions import messages
 from topicflow.functions.text import non_null_text
+from topicflow.streaming import topic
 
 RESULT_TOPIC = "result"
 QUARANTINE_TOPIC = "quarantine"
@@ -56,6 +61,39 @@ def route(scored: DataFrame, result_topic: str = RESULT_TOPIC, quarantine_topic:
     )
 
 
+def publish(
+    records: DataFrame,
+    model: PipelineModel,
+    checkpoint: str,
+    path: str | None = None,
+    result_topic: str = RESULT_TOPIC,
+    quarantine_topic: str = QUARANTINE_TOPIC,
+    trigger: Mapping[str, object] | None = None,
+    kafka_options: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start classifying a stream of records: to Kafka if ``kafka_options`` are
+    given, else to a JSON folder at ``path``.
+
+    One-vs-rest models can't transform a stream, so they score each micro-batch
+    as a table. A batch that fails midway is then published anew: a folder
+    is read without the failed attempt, but Kafka may get some results twice.
+    """
+
+    def routed(rows: DataFrame) -> DataFrame:
+        return route(score_records(rows, model), result_topic, quarantine_topic)
+
+    def write(batch: DataFrame, folder: str) -> None:
+        if kafka_options:
+            routed(batch).write.format("kafka").options(**kafka_options).save()
+        else:
+            routed(batch).write.partitionBy("topic").json(folder)
+
+    if any(isinstance(stage, OneVsRestModel) for stage in model.stages):
+        return topic.write_batches(records, write, checkpoint, path or "", trigger)
+    fmt = "kafka" if kafka_options else "json"
+    return topic.start_sink(routed(records), checkpoint, fmt, path, trigger, kafka_options)
+
+
 def parse_results(published: DataFrame) -> DataFrame:
     """Turn published result JSON back into (id, original, prediction)."""
     parsed = F.from_json(F.col("value"), messages.RESULT_SCHEMA)

@@ -45,11 +45,9 @@ def classify_to_sink(
     spark: SparkSession, records: DataFrame, model: PipelineModel, out: str, trigger=None
 ) -> None:
     """Score a record stream and publish results and rejects under ``out``."""
-    routed = classify.route(classify.score_records(records, model))
-    query = topic.start_sink(
-        routed, checkpoint=f"{out}/_checkpoint", fmt="json", path=f"{out}/topics", trigger=trigger or AVAILABLE_NOW
+    topic.run_to_end(
+        classify.publish(records, model, f"{out}/_checkpoint", f"{out}/topics", trigger=trigger or AVAILABLE_NOW)
     )
-    topic.run_to_end(query)
 
 
 def _classified(spark: SparkSession, tables: str, model: PipelineModel) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from topicflow.workspace import new_version
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType()),
@@ -120,8 +122,10 @@ def start_sink(
 
 
 def read_published(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """Rows written by a JSON folder sink (key, value, topic), committed batches only."""
+    """Rows published to a JSON folder (key, value, topic), each batch once."""
     df = spark.read.schema(PUBLISHED_SCHEMA).json(path)
+    if "attempt" in df.columns:
+        df = last_attempts(df)
     return df.where(F.col("topic") == topic) if topic else df
 
 
@@ -133,6 +137,28 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
+def write_batches(
+    rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, path: str, trigger: Mapping[str, object] | None = None
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch and a new folder to ``write``.
+
+    A batch that runs again after a failure gets another folder below its
+    number; :func:`last_attempts` reads only the newest.
+    """
+
+    def write_one(batch: DataFrame, batch_id: int) -> None:
+        write(batch, f"{path}/batch_id={batch_id}/attempt={new_version()}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_one)
+    return writer.trigger(**dict(trigger or DEFAULT_TRIGGER)).start()
+
+
+def last_attempts(batches: DataFrame) -> DataFrame:
+    """The rows of the newest attempt at each batch."""
+    newest = batches.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return batches.join(newest, ["batch_id", "attempt"]).drop("batch_id", "attempt")
+
+
 def count_batches(
     rows: DataFrame,
     count: Callable[[DataFrame], DataFrame],
@@ -142,22 +168,21 @@ def count_batches(
 ) -> StreamingQuery:
     """Start a stream that counts each micro-batch of ``rows`` by itself.
 
-    ``count`` turns a batch into rows with a count ``n``. They are written to
-    the batch's own folder below ``path``; a batch that is repeated writes that folder anew.
+    ``count`` turns a batch into rows with a count ``n``, kept below ``path``
+    under the batch's number.
     """
     spark = rows.sparkSession
     schema = count(spark.createDataFrame([], rows.schema)).schema
     # A topic without any record still has a result, with no rows.
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1/attempt=none")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        count(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    def write(batch: DataFrame, folder: str) -> None:
+        count(batch).coalesce(1).write.parquet(folder)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return writer.trigger(**dict(trigger or DEFAULT_TRIGGER)).start()
+    return write_batches(rows, write, checkpoint, path, trigger)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The counts of all batches below ``path``, summed."""
-    counts = spark.read.parquet(path).drop("batch_id")
+    counts = last_attempts(spark.read.parquet(path))
     return counts.groupBy(*(name for name in counts.columns if name != "n")).agg(F.sum("n").alias("n"))
