@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from topicflow.functions.text import (
     clean_text as clean_text_column,
@@ -188,3 +190,19 @@ def text_model_fit(spark: SparkSession, tables: str) -> DataFrame:
 def labelled_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The labelled posts with their integer label as DOUBLE."""
     return inputs.labelled_posts(spark, tables)
+
+
+def class_keywords(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that most set each class apart: those with the largest
+    (n_class + 1) / (n_rest + 1), where n_rest counts a word in all other classes."""
+    words = word_tokens(inputs.labelled_corpus(spark, tables)).select("label", "class_name", F.explode("tokens").alias("word"))
+    counts = words.groupBy("word", "label", "class_name").agg(F.count(F.lit(1)).alias("n_class"))
+    by_word = counts.groupBy("word").agg(
+        F.sum("n_class").alias("n"), F.collect_list(F.struct("label", "class_name", "n_class")).alias("classes")
+    )
+    counts = by_word.select("word", "n", F.inline("classes")).withColumn("n_rest", F.col("n") - F.col("n_class"))
+    # Decimals tell apart ratios that doubles would round to the same value.
+    ratio = (F.col("n_class") + 1).cast("decimal(31,18)") / (F.col("n_rest") + 1).cast("decimal(13,0)")
+    order = Window.partitionBy("label").orderBy(ratio.desc(), F.desc("n_class"), "word")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("label", "class_name", "rank", "word", "n_class", "n_rest")

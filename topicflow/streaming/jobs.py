@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicflow.functions import messages
 from topicflow.plans import inputs
 from topicflow.sources.tables import table_path
 from topicflow.streaming import classify, topic, trends
@@ -90,6 +91,14 @@ def topic_trend(spark: SparkSession, tables: str, width: str = trends.DEFAULT_WI
     return counts.select("window_start", "window_end", "prediction", "n")
 
 
+def stream_rejects_by_reason(spark: SparkSession, tables: str, width: str = trends.DEFAULT_WIDTH) -> DataFrame:
+    """Records that can't be classified, per reason and time window of the record time."""
+    rejected = messages.rejects(messages.decode(record_stream(spark, tables)))
+    out = scratch_path(spark, "reject-trend")
+    counts = run_counts(spark, rejected, lambda b: trends.windowed_class_counts(b, width, by="reason"), out)
+    return counts.select("window_start", "window_end", "reason", "n")
+
+
 def stream_class_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of accepted records per predicted class."""
     out = scratch_path(spark, "class-counts")

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 DEFAULT_WIDTH = "1 hour"
 
 
-def windowed_class_counts(accepted: DataFrame, width: str = DEFAULT_WIDTH, time_col: str = "kafka_ts") -> DataFrame:
-    """Records per predicted class per tumbling window of ``width`` (epoch aligned)."""
-    counts = accepted.groupBy(F.window(time_col, width).alias("w"), "prediction").agg(F.count("*").alias("n"))
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "prediction", "n")
+def windowed_class_counts(
+    records: DataFrame, width: str = DEFAULT_WIDTH, time_col: str = "kafka_ts", by: str = "prediction"
+) -> DataFrame:
+    """Records per predicted class (or value of ``by``) per tumbling window of ``width`` (epoch aligned)."""
+    counts = records.groupBy(F.window(time_col, width).alias("w"), by).agg(F.count("*").alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), by, "n")
 
 
 def class_counts(accepted: DataFrame) -> DataFrame:
