@@ -61,6 +61,11 @@ def route(scored: DataFrame, result_topic: str = RESULT_TOPIC, quarantine_topic:
     )
 
 
+def scores_only_tables(model: PipelineModel) -> bool:
+    """Whether the model has a one-vs-rest stage, which can't transform a stream."""
+    return any(isinstance(stage, OneVsRestModel) for stage in model.stages)
+
+
 def publish(
     records: DataFrame,
     model: PipelineModel,
@@ -88,7 +93,7 @@ def publish(
         else:
             routed(batch).write.partitionBy("topic").json(folder)
 
-    if any(isinstance(stage, OneVsRestModel) for stage in model.stages):
+    if scores_only_tables(model):
         return topic.write_batches(records, write, checkpoint, path or "", trigger)
     fmt = "kafka" if kafka_options else "json"
     return topic.start_sink(routed(records), checkpoint, fmt, path, trigger, kafka_options)

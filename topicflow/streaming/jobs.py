@@ -108,6 +108,13 @@ def stream_class_counts(spark: SparkSession, tables: str) -> DataFrame:
 def classify_lines(spark: SparkSession, path: str, model: PipelineModel, out: str, trigger=None) -> DataFrame:
     """Score a stream of text files, one sentence per line; returns the results."""
     lines = spark.readStream.option("lineSep", "\n").text(path).select(F.col("value").alias("sentence"))
+    if classify.scores_only_tables(model):
+
+        def write(batch: DataFrame, folder: str) -> None:
+            model.transform(batch).select("sentence", "prediction").write.parquet(folder)
+
+        topic.run_to_end(topic.write_batches(lines, write, f"{out}/_checkpoint", f"{out}/data", trigger or AVAILABLE_NOW))
+        return topic.last_attempts(spark.read.parquet(f"{out}/data"))
     scored = model.transform(lines).select("sentence", "prediction")
     query = (
         scored.writeStream.format("parquet")
