@@ -110,11 +110,16 @@ def _component(sets: dict[int, frozenset], percent: int) -> dict[int, int]:
     return top
 
 
-def test_near_duplicate_groups_match_all_pairs(docs):
+def _shingle_sets(rows: list[tuple]) -> dict[int, frozenset]:
     sets = {}
-    for doc_id, text, *_ in _rows():
+    for doc_id, text, *_ in rows:
         words = (text or "").encode().lower().split()
         sets[doc_id] = frozenset(tuple(words[i : i + 4]) for i in range(max(len(words) - 3, min(len(words), 1))))
+    return sets
+
+
+def test_near_duplicate_groups_match_all_pairs(docs):
+    sets = _shingle_sets(_rows())
     expected = _component(sets, 80)
     for row in near_duplicate_groups(docs, shingle_words=4).collect():
         assert row["n_shingles"] == len(sets[row["doc_id"]])
@@ -122,6 +127,16 @@ def test_near_duplicate_groups_match_all_pairs(docs):
         assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_texts_around_one_passage_are_linked_as_all_pairs_say(spark):
+    passage, rng = _prose(11, 50), random.Random(5)
+    ends = [_prose(100 + i, 12).split() for i in range(6)]
+    rows = [(i, " ".join([passage, *rng.choice(ends)[: rng.randint(0, 12)], *_prose(200 + i, rng.randint(5, 9)).split()])) for i in range(150)]
+    expected = _component(_shingle_sets(rows), 80)
+    assert 1 < len(set(expected.values())) < len(rows)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), shingle_words=4)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_later_occurrences_of_three_lines_go(spark):
     passage = "This line is shared by some. So is this other line. And this one too."
     rows = [(1, f"Alone at first. {passage}"), (2, f"{passage} Something new."), (3, None), (4, ""), (5, "One line"), (None, passage)]

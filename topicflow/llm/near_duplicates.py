@@ -16,9 +16,11 @@ Large groups of copies never meet in one task, nor are all their pairs made:
 2. In each bucket all classes are compared with one member, the hub. Groups
    found so far are merged, and other hubs are drawn for what is left.
 3. What shares a bucket but still lies in different groups is mostly texts with
-   a common passage. Similar sets must share one of their rarest
-   shingles (a ninth of the smaller set and one more, at 80%), so only sets that do are
-   compared, and of these only the ones outside the largest group with that shingle.
+   a common passage. With the shingles of each set in order of rarity, all that two
+   sets share stands from their first common one on. So a pair is compared only if
+   both sets have enough shingles left there, and one of the two lies outside the
+   largest group with that shingle. A passage that is too short a part of its texts
+   proposes no pairs at all.
 """
 
 from __future__ import annotations
@@ -114,25 +116,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, id, n, group, first): of each set, those of its rarest shingles
-    that another set has too.
+    """(shingle, id, n, group, left): of each set, those of its rarest shingles
+    that another set has too, and how many of its ``n`` shingles are left from
+    that one on, in order of rarity.
 
-    Of ``n`` shingles, all but ``percent`` and one more are given. Two sets that
-    are similar enough share one of these, and it is among the ``first`` of the
-    smaller set, which are fewer: the overlap must reach 2t / (1 + t) of that
-    set for a similarity of t.
+    All but ``percent`` of the shingles and one more are looked at: sets that are similar
+    enough have their first common shingle among these.
     """
     sets = sets.select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = sets.groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1")
     shared = sets.join(common, "shingle").groupBy("id", "group", "n").agg(
         F.sort_array(F.collect_list(F.struct("held_by", "shingle"))).alias("shared")
     )
-    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    first = F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1
-    own = F.col("own")  # rarer than all others, but in no other set
-    shared = shared.withColumn("own", F.col("n") - F.size("shared")).where(needed > own).withColumn("shared", F.slice("shared", F.lit(1), (needed - own).cast("int")))
-    rare = shared.select("id", "group", "n", (first - own).alias("firsts"), F.posexplode("shared.shingle").alias("at", "shingle"))
-    return written(rare.select("id", "group", "n", (F.col("at") < F.col("firsts")).alias("first"), "shingle"), "rare-shingles")
+    looked_at = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    own = F.col("n") - F.size("shared")  # rarer than all others, but in no other set
+    shared = shared.withColumn("own", own).where(looked_at > F.col("own"))
+    rarest = F.slice("shared.shingle", F.lit(1), (looked_at - F.col("own")).cast("int"))
+    rare = shared.select("id", "group", "n", "own", F.posexplode(rarest).alias("at", "shingle"))
+    left = F.col("n") - F.col("own") - F.col("at")
+    return written(rare.select("id", "group", "n", left.alias("left"), "shingle"), "rare-shingles")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,10 +187,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
     outside = rare.join(largest.where("groups > 1"), "shingle").where(F.col("group") != F.col("largest"))
-    rows = outside.select("shingle", "id", "n", "group", "first").join(
-        rare.select("shingle", *other, F.col("first").alias("first_other")), "shingle"
+    rows = outside.select("shingle", "id", "n", "group", "left").join(
+        rare.select("shingle", *other, F.col("left").alias("left_other")), "shingle"
     )
-    rows = rows.where((F.col("first") & (F.col("n") <= F.col("n_other"))) | (F.col("first_other") & (F.col("n_other") <= F.col("n"))))
+    # A similarity of t takes t / (1 + t) of both sizes together in common.
+    rows = rows.where(F.least("left", "left_other") * (100 + percent) >= (F.col("n") + F.col("n_other")) * percent)
     groups = connected_components(links.union(written(_confirmed(pairs_of(rows), sets, percent), "confirmed-links")))
 
     groups = classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
