@@ -102,11 +102,10 @@ def test_schedule_keeps_to_target_proportions_until_a_queue_runs_dry():
 
 def _component(sets: dict[int, frozenset], percent: int) -> dict[int, int]:
     top = {d: d for d in sets}
+    alike = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and y and 100 * len(x & y) >= percent * len(x | y)]
     for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= percent * len(x | y):
-                    top[a] = top[b] = min(top[a], top[b])
+        for a, b in alike:
+            top[a] = top[b] = min(top[a], top[b])
     return top
 
 
