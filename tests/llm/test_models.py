@@ -13,7 +13,7 @@ import pytest
 from topicflow.llm import language_id, quality_classifier
 from topicflow.llm.labelled_pages import labelled_pages
 from topicflow.llm.main_text import BlockModel, extract_main_texts
-from topicflow.llm.nearest_neighbours import nearest
+from topicflow.llm.nearest_neighbours import REACH, CentroidGraph, nearest
 from topicflow.llm.queries import document_languages, document_quality
 from topicflow.llm.web_archives import assemble_captures, read_archives, write_archives
 
@@ -56,6 +56,16 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert max(query for query, _ in found) < 5000
 
 
+def test_all_lists_within_reach_are_searched():
+    rng = np.random.default_rng(2)
+    centroids, vectors = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (rng.normal(size=(600, 32)), rng.normal(size=(100, 32))))
+    distances = np.linalg.norm(vectors[:, None] - centroids, axis=2)
+    expected = distances <= REACH * distances.min(axis=1, keepdims=True)
+    found = CentroidGraph(centroids).within(vectors, REACH)
+    assert expected.sum(axis=1).max() > 64
+    assert (found & expected).sum() >= 0.99 * expected.sum() and not (found & ~expected).any()
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a.example/x?y", "same"), (2, "http://b.example", "same"), (3, None, None), (4, "http://c.example/", "é\r\n\r\nWARC/1.1\r\n" * 50)]
     write_archives(spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING"), f"{scratch}/warc", "2026-01-01T00:00:00Z")

@@ -3,15 +3,15 @@
 A bounded sample is clustered, splitting large clusters until all are of like size;
 the centroids and a graph of their neighbours fit in memory. Every vector is
 filed under its nearest centroid and, near a border, under further ones whose distance is
-little more. A query walks the graph to the closest centroids and
-searches the lists whose centroid isn't much farther than the closest. Lists
+little more. A query walks the graph and searches all lists whose centroid isn't
+much farther than the closest, however many these are. Lists
 are dealt out in chunks, so no task ever holds a whole list that grew large,
 and results are exact cosines of the original vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ SAMPLE_VECTORS, MOST_LISTS = 20_000, 2_000
 LIST_SIZE = 1_000
 #: A vector is filed under up to COPIES centroids within BORDER times the least distance.
 COPIES, BORDER = 4, 1.1
-#: A query searches lists within REACH times the least distance, of the BEAM closest ones.
-BEAM, REACH = 64, 1.25
+#: A query searches all lists within REACH times the least distance.
+REACH = 1.25
 NEIGHBOURS = 16
 CHUNK_VECTORS, CHUNK_QUERIES = 5_000, 2_000
 
@@ -52,7 +52,9 @@ class CentroidGraph:
         n = len(centroids)
         near = np.argsort(-(centroids @ centroids.T), axis=1)[:, 1 : NEIGHBOURS + 1]
         far = np.random.default_rng(3).integers(0, n, (n, 4))
-        self.links = np.concatenate([near, far], axis=1)
+        # A ring through all centroids, so that each can be reached from another.
+        ring = (np.arange(n)[:, None] + [1, -1]) % n
+        self.links = np.concatenate([near, far, ring], axis=1)
         self.entries = np.unique(np.linspace(0, n - 1, 8).astype(int))
 
     def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +89,31 @@ class CentroidGraph:
         order = np.argsort(-cosines, axis=1, kind="stable")[:, :beam]
         return best[rows, order], cosines[rows, order]
 
+    def within(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
+        """Which centroids (columns) lie within ``ratio`` times the least distance
+        of each vector (rows).
+
+        The walk opens every such centroid that it sees and ends when none is
+        left unopened; their number has no limit.
+        """
+        cosines = np.full((len(vectors), len(self.centroids)), -2.0)
+        opened = np.zeros(cosines.shape, bool)
+        new = np.zeros(cosines.shape, bool)
+        new[:, self.entries] = True
+        while True:
+            columns = np.flatnonzero(new.any(axis=0))
+            found = vectors @ self.centroids[columns].T
+            cosines[:, columns] = np.where(new[:, columns], found, cosines[:, columns])
+            least = _distance(cosines.max(axis=1, keepdims=True))
+            near = (_distance(cosines) <= ratio * least + 1e-6) & (cosines > -2)
+            rows, places = np.nonzero(near & ~opened)
+            if not len(rows):
+                return near
+            opened |= near
+            new[:] = False
+            new[rows[:, None], self.links[places]] = True
+            new &= cosines == -2
+
 
 def balanced_centroids(vectors: np.ndarray, lists: int) -> np.ndarray:
     """Centroids of about ``lists`` clusters, none of much more than its share."""
@@ -113,22 +140,35 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
-def _file(graph: CentroidGraph, id_name: str, most: int, ratio: float):
+def _file(graph: CentroidGraph, id_name: str, lists_of: Callable[[CentroidGraph, np.ndarray], tuple[np.ndarray, np.ndarray]]):
+    """Repeat each vector for its lists: ``lists_of`` gives pairs of a row and a list."""
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
-                lists, cosines = graph.search(_unit(_matrix(part["vector"])), most)
-                near = (_distance(cosines) <= ratio * _distance(cosines[:, :1]) + 1e-6) & (cosines > -2)
-                rows, places = np.nonzero(near)
-                yield pa.RecordBatch.from_arrays(
-                    [part[id_name].take(pa.array(rows)), pa.array(lists[rows, places]), part["vector"].take(pa.array(rows))],
-                    [id_name, "list", "vector"],
-                )
+                rows, lists = lists_of(graph, _unit(_matrix(part["vector"])))
+                for at in range(0, len(rows), 16_384):
+                    taken = pa.array(rows[at : at + 16_384])
+                    yield pa.RecordBatch.from_arrays(
+                        [part[id_name].take(taken), pa.array(lists[at : at + 16_384]), part["vector"].take(taken)],
+                        [id_name, "list", "vector"],
+                    )
 
     return file
 
 
+def _lists_to_join(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lists, cosines = graph.search(vectors, COPIES)
+    near = (_distance(cosines) <= BORDER * _distance(cosines[:, :1]) + 1e-6) & (cosines > -2)
+    rows, places = np.nonzero(near)
+    return rows, lists[rows, places]
+
+
+def _lists_to_search(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.nonzero(graph.within(vectors, REACH))
+
+
 def _search_chunk(k: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         out: list[np.ndarray] = []
@@ -177,8 +217,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     sample = _matrix(sample["vector"] if len(sample) else vectors.limit(1).toArrow()["vector"])
     graph = CentroidGraph(balanced_centroids(_unit(sample), min(MOST_LISTS, -(-n // LIST_SIZE))))
 
-    filed = vectors.mapInArrow(_file(graph, "vec_id", COPIES, BORDER), "vec_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
-    asked = queries.mapInArrow(_file(graph, "query_id", BEAM, REACH), "query_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
+    filed = vectors.mapInArrow(_file(graph, "vec_id", _lists_to_join), "vec_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
+    asked = queries.mapInArrow(_file(graph, "query_id", _lists_to_search), "query_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
 
     def chunks(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / size).alias(name))
