@@ -145,6 +145,15 @@ def test_later_occurrences_of_three_lines_go(spark):
     assert found[3][0] is None and found[4][0] == "" and found[5][0] == "One line" and found[None][0] == passage
 
 
+def test_gaps_between_lines_are_no_lines(spark):
+    shared = "This one long sentence is in both of the texts and its neighbours differ."
+    passage = "The first line of three.\nThen the second line.\n \nAnd last the third line."
+    rows = [(1, f"Red.\n{shared}\nBlue."), (2, f"Green.\n{shared}\nWhite."), (3, f"One.\n{passage}\nTwo."), (4, f"Six.\n{passage}\nTen.")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    texts = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in found}
+    assert texts == {1: (rows[0][1], 0), 2: (rows[1][1], 0), 3: (rows[2][1], 0), 4: ("Six.\n\nTen.", 3)}
+
+
 def test_reworded_questions_are_found_and_mere_likeness_is_not(spark):
     question = "A train leaves Boston at 5 km per hour and meets Anna after 5 hours near the old stone bridge."
     same = question.replace("Boston", "Lisbon").replace("5", "12")

@@ -1,7 +1,8 @@
 """Remove passages that repeat across a corpus, three lines at a time.
 
 A line ends at a line break or at the end of a sentence, as web texts often
-hold a paragraph per line. Every three consecutive lines are hashed. A
+hold a paragraph per line. Every three consecutive lines are hashed; what has no
+letter or digit, such as the gap between a full stop and a line break, is no line. A
 window that occurs more than once in the corpus stays where it occurs first, in
 the document with the smallest id; the lines that later occurrences cover go.
 Since each removed line has an earlier twin, no line vanishes from the corpus.
@@ -19,10 +20,28 @@ from topicflow.llm.shared_tables import written
 
 WINDOW = 3
 LINE_END = "[.!?\n]"
+#: What makes a piece of text between two ends a line.
+CONTENT = r"[\p{L}\p{N}]"
 #: The same lines with what ends them: joined again they are the text.
 AFTER_LINE_END = f"(?<={LINE_END})"
 
 
+def _passages(starts: Column) -> Column:
+    """Runs of lines that windows at the sorted ``starts`` cover without a gap:
+    their first and last place in the text, and how many lines they have."""
+
+    def apart(a: Column, b: Column) -> Column:
+        return F.coalesce(b["line"] - a["line"] > WINDOW, F.lit(True))
+
+    begins = F.filter(starts, lambda at, i: apart(F.get(starts, i - 1), at))
+    ends = F.filter(starts, lambda at, i: apart(at, F.get(starts, i + 1)))
+    return F.zip_with(
+        begins,
+        ends,
+        lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last"), (b["line"] - a["line"] + WINDOW).alias("n_lines")),
+    )
+
+
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     """``docs`` with a shorter ``text`` where lines repeat, and ``n_lines_removed``.
 
@@ -32,17 +51,20 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     and rows without an id stay as they are. Rows that repeat an id are taken
     for copies of one row and cleaned alike. All other columns are kept.
     """
-    lines = F.split("text", LINE_END)
-    hashed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id",
-        F.transform(lines, lambda line: F.struct(F.xxhash64(F.lower(F.trim(line))).alias("code"), F.length(line).alias("size"))).alias("lines"),
-    )
+
+    def coded(line: Column, place: Column) -> Column:
+        code = F.when(line.rlike(CONTENT), F.xxhash64(F.lower(F.trim(line))))
+        return F.struct(code.alias("code"), F.length(line).alias("size"), place.alias("place"))
+
+    lines = F.filter(F.transform(F.split("text", LINE_END), coded), lambda line: line["code"].isNotNull())
+    hashed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", lines.alias("lines"))
 
     def window(i: Column) -> Column:
         three = [F.get("lines", i + k) for k in range(WINDOW)]
         codes = [line["code"] for line in three]
         long_enough = sum((line["size"] for line in three[1:]), three[0]["size"]) >= min_chars
-        return F.when(long_enough, F.struct(F.xxhash64(*codes).alias("hash"), F.hash(*codes).alias("check"), i.alias("at")))
+        at = F.struct(i.alias("line"), three[0]["place"].alias("first"), three[-1]["place"].alias("last"))
+        return F.when(long_enough, F.struct(F.xxhash64(*codes).alias("hash"), F.hash(*codes).alias("check"), at.alias("at")))
 
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
     windows = hashed.select("doc_id", F.explode(F.transform(starts, window)).alias("window"))
@@ -57,21 +79,22 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
         found.join(in_first, [*key, "doc_id"]).where("at > first_at").select("doc_id", "at")
     )
     covered = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
-    covered = covered.select(F.col("doc_id").alias("covered_doc"), "starts")
+    # One-element arrays are unfolded to keep the optimizer from sorting, and below from splitting a text, once more for each line.
+    covered = covered.select("doc_id", F.explode(F.array(F.array_sort("starts"))).alias("starts"))
+    covered = covered.select(F.col("doc_id").alias("covered_doc"), F.explode(F.array(_passages(F.col("starts")))).alias("passages"))
 
     # Numbered columns, as those of ``docs`` may have any names.
     given = {name: f"given_{i}" for i, name in enumerate(docs.columns)}
     rows = docs.select(*(F.col(name).alias(number) for name, number in given.items()))
     rows = rows.join(covered, F.col(given["doc_id"]) == F.col("covered_doc"), "left")
-    # One-element arrays are unfolded to keep the optimizer from splitting a text once more for each line.
-    lines = F.when(F.col("starts").isNotNull(), F.split(given["text"], AFTER_LINE_END))
-    rows = rows.select(*given.values(), "starts", F.explode(F.array(lines)).alias("lines"))
-    places = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (WINDOW - 1))))
+    lines = F.when(F.col("passages").isNotNull(), F.split(given["text"], AFTER_LINE_END))
+    rows = rows.select(*given.values(), "passages", F.explode(F.array(lines)).alias("lines"))
+    places = F.flatten(F.transform("passages", lambda p: F.sequence(p["first"], p["last"])))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places)
-    rows = rows.select(*given.values(), "starts", "lines", F.explode(F.array(kept)).alias("kept"))
+    rows = rows.select(*given.values(), "lines", "passages", F.explode(F.array(kept)).alias("kept"))
     joined = F.rtrim(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), ""))
-    text = F.when(F.col("starts").isNull(), F.col(given["text"])).otherwise(joined)
-    removed = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0))
+    removed = F.coalesce(F.aggregate("passages", F.lit(0), lambda n, p: n + p["n_lines"]), F.lit(0))
+    text = F.when(removed == 0, F.col(given["text"])).otherwise(joined)
     rows = rows.select(*given.values(), F.inline(F.array(F.struct(text.alias("cleaned"), removed.alias("removed")))))
     given["text"] = "cleaned"
     others = [F.col(number).alias(name) for name, number in given.items() if name != "n_lines_removed"]
