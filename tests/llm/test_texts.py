@@ -154,6 +154,14 @@ def test_gaps_between_lines_are_no_lines(spark):
     assert texts == {1: (rows[0][1], 0), 2: (rows[1][1], 0), 3: (rows[2][1], 0), 4: ("Six.\n\nTen.", 3)}
 
 
+def test_passages_of_short_lines_go_if_long_as_a_whole(spark):
+    menu = "\n".join(["Home", "News", "Sport", "Travel", "Weather", "Music", "Films", "Books", "Contact"])
+    rows = [(1, f"One page.\n{menu}"), (2, f"{menu}\nOther page."), (3, "Home\nNews\nSport\nA third page. ")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    texts = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in found}
+    assert texts == {1: (rows[0][1], 0), 2: ("Other page.", 9), 3: (rows[2][1], 0)}
+
+
 def test_reworded_questions_are_found_and_mere_likeness_is_not(spark):
     question = "A train leaves Boston at 5 km per hour and meets Anna after 5 hours near the old stone bridge."
     same = question.replace("Boston", "Lisbon").replace("5", "12")

@@ -45,16 +45,16 @@ def _passages(starts: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     """``docs`` with a shorter ``text`` where lines repeat, and ``n_lines_removed``.
 
-    Case and white space at the ends of a line don't matter. Windows of fewer
-    than ``min_chars`` characters are left alone: a run of very short lines
-    repeats by chance. Texts with fewer than three lines, null and empty texts,
+    Case and white space at the ends of a line don't matter. Passages, which are
+    runs of repeated windows without a gap, of fewer than ``min_chars`` characters
+    are left alone: a few very short lines repeat by chance. Texts with fewer than three lines, null and empty texts,
     and rows without an id stay as they are. Rows that repeat an id are taken
     for copies of one row and cleaned alike. All other columns are kept.
     """
 
     def coded(line: Column, place: Column) -> Column:
         code = F.when(line.rlike(CONTENT), F.xxhash64(F.lower(F.trim(line))))
-        return F.struct(code.alias("code"), F.length(line).alias("size"), place.alias("place"))
+        return F.struct(code.alias("code"), place.alias("place"))
 
     lines = F.filter(F.transform(F.split("text", LINE_END), coded), lambda line: line["code"].isNotNull())
     hashed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", lines.alias("lines"))
@@ -62,13 +62,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     def window(i: Column) -> Column:
         three = [F.get("lines", i + k) for k in range(WINDOW)]
         codes = [line["code"] for line in three]
-        long_enough = sum((line["size"] for line in three[1:]), three[0]["size"]) >= min_chars
         at = F.struct(i.alias("line"), three[0]["place"].alias("first"), three[-1]["place"].alias("last"))
-        return F.when(long_enough, F.struct(F.xxhash64(*codes).alias("hash"), F.hash(*codes).alias("check"), at.alias("at")))
+        return F.struct(F.xxhash64(*codes).alias("hash"), F.hash(*codes).alias("check"), at.alias("at"))
 
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
     windows = hashed.select("doc_id", F.explode(F.transform(starts, window)).alias("window"))
-    windows = windows.where("window IS NOT NULL").select("doc_id", "window.*")
+    windows = windows.select("doc_id", "window.*")
 
     key = ["hash", "check"]
     repeated = windows.groupBy(*key).agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
@@ -89,6 +88,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     rows = rows.join(covered, F.col(given["doc_id"]) == F.col("covered_doc"), "left")
     lines = F.when(F.col("passages").isNotNull(), F.split(given["text"], AFTER_LINE_END))
     rows = rows.select(*given.values(), "passages", F.explode(F.array(lines)).alias("lines"))
+
+    def long_enough(passage: Column) -> Column:
+        text = F.array_join(F.slice("lines", passage["first"] + 1, passage["last"] - passage["first"] + 1), "")
+        return F.length(F.regexp_replace(text, LINE_END, "")) >= min_chars
+
+    rows = rows.select(*given.values(), "lines", F.explode(F.array(F.filter("passages", long_enough))).alias("passages"))
     places = F.flatten(F.transform("passages", lambda p: F.sequence(p["first"], p["last"])))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), places)
     rows = rows.select(*given.values(), "lines", "passages", F.explode(F.array(kept)).alias("kept"))
