@@ -173,6 +173,20 @@ def test_reworded_questions_are_found_and_mere_likeness_is_not(spark):
     assert found == {(1, 9): False, (2, 9): True, (6, 9): False}
 
 
+def test_longer_names_and_short_questions_are_found(spark):
+    question = "Every day in Paris a baker named Anna sells bread to Boris who then drives to Rome for lunch."
+    longer = question.replace("Paris", "New York").replace("Anna", "Mary Ann O'Neil").replace("Boris", "Jean-Luc Martin").replace("Rome", "Rio")
+    rows = [(1, longer), (2, "They asked: who wrote the Odyssey? Nobody knew."), (3, "Who wrote the letter?"), (4, "It is 5 + 4, not 5 + 3.")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    items = [(7, question), (8, "Who wrote the Odyssey?"), (9, "5 + 3"), (10, "5 + 6"), (11, "?")]
+    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()
+    assert {(r["doc_id"], r["item_id"], r["item_words"] == r["words_found"], r["reworded"]) for r in found} == {
+        (1, 7, True, True),
+        (2, 8, True, False),
+        (4, 9, True, False),
+    }
+
+
 def test_empty_tables_give_empty_results(spark, docs, vocabulary, scratch):
     none = docs.limit(0)
     write_token_files(none, f"{scratch}/none", vocabulary)
