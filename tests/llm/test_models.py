@@ -14,6 +14,7 @@ from topicflow.llm import language_id, quality_classifier
 from topicflow.llm.labelled_pages import labelled_pages
 from topicflow.llm.main_text import BlockModel, extract_main_texts
 from topicflow.llm.nearest_neighbours import REACH, CentroidGraph, nearest
+from topicflow.llm.page_tree import parse
 from topicflow.llm.queries import document_languages, document_quality
 from topicflow.llm.web_archives import assemble_captures, read_archives, write_archives
 
@@ -35,6 +36,25 @@ def test_main_text_without_menus_comments_and_scripts(spark, block_model):
     assert texts == [(1, "A & B\nOne two three\nFour five six"), (2, ""), (3, ""), (3, "")]
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ('<article title="The hidden cost of rain"><p>Rain.</p></article>', ["Rain."]),
+        ('<div class="nav hidden md:block" data-note="display: none"><p>Shown.</p></div>', ["Shown."]),
+        ("<div><p hidden>Gone.<p>One.</p><p>Two.</p></div><p>Three.</p>", ["One.", "Two.", "Three."]),
+        ("<ul><li style='color:red; display:none'>Gone.<ul><li>Gone too.</ul><li>One.<li>Two.</ul>", ["One.", "Two."]),
+        ("<p>Text <span hidden=''>gone <b>too</b></span>goes on.</p>", ["Text goes on."]),
+        ("<div HIDDEN><div>Gone.</div>Gone.</div>One.", ["One."]),
+        (
+            "<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math> holds.</p>",
+            ["So x=2 holds."],
+        ),
+    ],
+)
+def test_only_hidden_elements_are_left_out(html, texts):
+    assert [text for _, text in parse(html)[1]] == texts
+
+
 def test_nearest_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = np.concatenate([rng.normal(size=(3000, 16)), np.repeat(rng.normal(size=(1, 16)), 800, axis=0)])

@@ -14,10 +14,17 @@ from html import unescape
 #: Elements that don't break a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output progress q rp "
-    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom mfenced menclose maction "
+    "msub msup msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mlabeledtr mtd "
+    "annotation annotation-xml".split()
 )
-#: Elements whose content is no page text.
-HIDDEN = frozenset("head script style template noscript title textarea select svg iframe object canvas math video audio".split())
+#: Elements whose content is no page text. An annotation repeats a formula in another notation.
+HIDDEN = frozenset(
+    "head script style template noscript title textarea select svg iframe object canvas video audio annotation annotation-xml".split()
+)
+#: Inline elements that stand apart from the text before them.
+_SPACED = frozenset("br mspace mtd".split())
 _RAW = frozenset("script style title textarea iframe noscript".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends open elements of these kinds, up to the nearest of the bounds.
@@ -37,7 +44,9 @@ _TOKEN = re.compile(
     re.S,
 )
 _NAMED = re.compile(r"\b(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_MAY_HIDE = re.compile(r"hidden|display", re.I)
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -53,28 +62,43 @@ class Node:
     link_chars: int = 0
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that doesn't display it."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    named = [(name.lower(), unescape("".join(values))) for name, *values in _ATTRIBUTE.findall(attributes)]
+    return any(name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)) for name, value in named)
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Nodes, parents before children, and text runs as (node, text) in page order."""
     nodes, runs, words = [Node("body", -1)], [], []
     open_ = [("body", 0)]  # tag and node; inline elements share their parent's node
-    links = hidden = at = 0
+    links = at = 0
+    hidden = 0  # depth of the outermost open element that is hidden
 
     def close_run() -> None:
+        if hidden:
+            return
         text = " ".join("".join(words).split())
         words.clear()
         if text:
             runs.append((open_[-1][1], text))
 
     def close(depth: int) -> None:
-        nonlocal links
+        nonlocal links, hidden
         while len(open_) > depth:
             tag, node = open_[-1]
             if tag not in INLINE:
                 close_run()
             open_.pop()
             links -= tag == "a"
+            if len(open_) <= hidden:
+                hidden = 0
 
     def add(text: str) -> None:
+        if hidden:
+            return
         text = unescape(text)
         words.append(text)
         node, n = nodes[open_[-1][1]], len(text.strip())
@@ -98,20 +122,20 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             if depth:
                 close(depth)
             continue
-        if tag == "br":
+        if tag in _SPACED and not hidden:
             words.append(" ")
-        if tag in HIDDEN or (tag not in _VOID and _HIDDEN_ATTRIBUTE.search(attributes)):
+        if tag in HIDDEN:
             # Skip to where the element ends, minding elements of the same tag inside it.
             if tag not in INLINE:
                 close_run()
-            hidden = 1
-            while hidden:
+            depth = 1
+            while depth:
                 after = re.compile(rf"<(/?){re.escape(tag)}\b[^>]*>", re.I).search(html, at)
                 if not after:
                     at = len(html) if tag in _RAW else at
                     break
                 at = after.end()
-                hidden += -1 if after.group(1) else (tag not in _RAW)
+                depth += -1 if after.group(1) else (tag not in _RAW)
             continue
         if tag in _VOID or tag in ("html", "body"):
             if tag == "hr":
@@ -125,7 +149,12 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     break
                 if open_[i][0] in bounds:
                     break
-        if tag in INLINE:
+        hides = not hidden and _hides(attributes)
+        if tag in INLINE or hidden or hides:
+            if tag not in INLINE:
+                close_run()
+            if hides:
+                hidden = len(open_)
             open_.append((tag, open_[-1][1]))
             links += tag == "a"
             continue
