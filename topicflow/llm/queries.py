@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicflow.llm import (
     benchmark_leaks,
+    embedding_whitening,
     language_id,
     mixture_packing,
     near_duplicates,
@@ -16,6 +17,7 @@ from topicflow.llm import (
     quality_classifier,
     repeated_lines,
     token_files,
+    tokenizer_alignment,
     web_archives,
 )
 from topicflow.llm.labelled_pages import labelled_pages
@@ -131,3 +133,15 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of all pages, by a model trained on labelled page layouts."""
     texts = extract_main_texts(read_table(spark, sf_dir, "pages"), BlockModel().train(labelled_pages()))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 16 largest uncorrelated components of all embeddings."""
+    vectors = embedding_whitening.fixed_point(F.col("embedding")).alias("x")
+    return embedding_whitening.whiten(read_table(spark, sf_dir, "embeddings").select("vec_id", vectors), components=16)
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in all documents."""
+    docs = read_table(spark, sf_dir, "documents")
+    return tokenizer_alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
