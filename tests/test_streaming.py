@@ -3,12 +3,14 @@
 import os
 from collections import Counter
 
+import regex
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from topicflow.plans import inputs
+from topicflow.plans.models import fit_text_model, save_model, word_hashed_naive_bayes
 from topicflow.sources.tables import read_table
-from topicflow.streaming import classify, jobs, topic, trends
+from topicflow.streaming import classify, jobs, running_sums, topic, trends
 
 
 def _write_parts(spark, records, folder, parts, which):
@@ -117,7 +119,94 @@ def test_repeated_batches_count_once_and_rejects_not_at_all(spark, small_tables,
     rows.coalesce(1).write.parquet(src)
     stream = spark.readStream.schema(schema).parquet(src)
     for checkpoint in ("first", "again"):  # the same batch once more, as after a failure
-        topic.run_to_end(topic.count_batches(stream, trends.class_counts, os.path.join(scratch, checkpoint), out, jobs.AVAILABLE_NOW))
-    assert [tuple(r) for r in topic.read_counts(spark, out).collect()] == [(1.0, 5)]
+        topic.run_to_end(running_sums.aggregate_batches(stream, trends.class_counts, os.path.join(scratch, checkpoint), out, jobs.AVAILABLE_NOW))
+    assert [tuple(r) for r in running_sums.read_sums(spark, out).collect()] == [(1.0, 5)]
     none = jobs.run_counts(spark, stream.where("prediction > 9"), trends.class_counts, os.path.join(scratch, "none"))
     assert none.collect() == []
+
+
+def test_merged_counts_equal_those_of_all_batches(spark, small_tables, scratch):
+    model = inputs.corpus_model(spark, small_tables)
+    records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+
+    def tags():
+        scored = classify.accepted(classify.score_records(topic.read_record_files(spark, f"{src}/*", 1), model))
+        return jobs.run_counts(spark, scored, trends.tag_counts, out, merge_every=3)
+
+    _write_parts(spark, records, src, 8, range(4))
+    tags()
+    _write_parts(spark, records, src, 8, range(4, 8))
+    found = tags()  # after a stop, and two merges
+    expected = Counter()
+    for row in classify.accepted(classify.score_records(records, model)).select("kafka_ts", "prediction", "sentence").collect():
+        for tag in {t.lower() for t in regex.findall(r"#[\p{L}\p{Nd}_]+", row["sentence"])}:
+            expected[row["kafka_ts"].date(), row["prediction"], tag] += 1
+    assert {(r["day"], r["prediction"], r["tag"]): r["n"] for r in found.collect()} == expected
+    assert sorted(os.listdir(os.path.join(out, "counts", "totals"))) == ["segment=0", "segment=1", "segment=2"]
+
+    top = jobs.trending_tags(spark, small_tables, k=3).collect()
+    by_group = {}
+    for (day, prediction, tag), n in expected.items():
+        by_group.setdefault((day, prediction), []).append((-n, tag.encode()))
+    assert sorted(map(tuple, top)) == sorted(
+        (*group, i + 1, tag.decode(), -n) for group, tags in by_group.items() for i, (n, tag) in enumerate(sorted(tags)[:3])
+    )
+
+
+def test_distinct_sentences_per_period(spark, small_tables):
+    accepted = classify.accepted(
+        classify.score_records(read_table(spark, small_tables, inputs.TWEET_MESSAGES), inputs.corpus_model(spark, small_tables))
+    )
+    periods = F.inline(F.array(*(F.struct(F.lit(p).alias("p"), F.date_trunc(p, "kafka_ts").alias("start")) for p in ("hour", "day"))))
+    exact = accepted.select(periods, "prediction", "sentence").groupBy("p", "start", "prediction")
+    exact = exact.agg(F.count("*").alias("n"), F.count_distinct("sentence").alias("d"))
+    expected = {tuple(r)[:3]: (r["n"], r["d"]) for r in exact.collect()}
+    found = {tuple(r)[:3]: (r["n"], r["n_distinct"]) for r in jobs.distinct_messages(spark, small_tables).collect()}
+    assert found.keys() == expected.keys()
+    assert all(n == expected[k][0] and abs(d - expected[k][1]) <= 0.05 * expected[k][1] + 1 for k, (n, d) in found.items())
+
+
+def test_a_replay_takes_bounded_batches(spark, small_tables, scratch):
+    records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
+    src = os.path.join(scratch, "src")
+    _write_parts(spark, records, src, 4, range(4))
+    stream = topic.read_record_files(spark, f"{src}/*", batch_bytes=1_000).withColumn("prediction", F.lit(1.0))
+    jobs.run_counts(spark, stream, trends.class_counts, scratch)
+    batches = spark.read.parquet(os.path.join(scratch, "counts", "batches")).where("batch_id >= 0")
+    assert sorted(r["batch_id"] for r in batches.collect()) == [0, 1, 2, 3]
+
+
+def test_a_new_model_is_taken_up_between_batches_and_after_a_stop(spark, small_tables, scratch):
+    class_list = inputs.classes(spark, small_tables)
+    corpus = inputs.labelled_corpus(spark, small_tables, class_list)
+    served = [fit_text_model(corpus, class_list, word_hashed_naive_bayes(width)) for width in (10_000, 50)]
+    records = read_table(spark, small_tables, inputs.TWEET_MESSAGES)
+    src, out, models = (os.path.join(scratch, name) for name in ("src", "out", "models"))
+
+    def start():
+        stream = topic.read_record_files(spark, f"{src}/*", 1)
+        return classify.classify_with_newest(stream, models, f"{out}/_checkpoint", f"{out}/data", {"processingTime": "0 seconds"})
+
+    save_model(spark, served[0], models)
+    _write_parts(spark, records, src, 4, [0])
+    query = start()
+    query.processAllAvailable()
+    save_model(spark, served[1], models)
+    served[0].write().save(os.path.join(models, "version=99999999-unfinished"))  # never recorded, so never used
+    _write_parts(spark, records, src, 4, [1])
+    query.processAllAvailable()
+    query.stop()
+    _write_parts(spark, records, src, 4, [2, 3])
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+
+    found = classify.read_by_version(spark, f"{out}/data").collect()
+    expected = [
+        {(r["kafka_partition"], r["kafka_offset"]): r["prediction"] for r in classify.accepted(classify.score_records(records, m)).collect()}
+        for m in served
+    ]
+    assert sorted((r["kafka_partition"], r["kafka_offset"]) for r in found) == sorted(expected[0])
+    assert all(r["prediction"] == expected[r["model_version"] - 1][r["kafka_partition"], r["kafka_offset"]] for r in found)
+    assert {(r["batch"], r["model_version"]) for r in found} == {(0, 1), (1, 2), (2, 2), (3, 2)}

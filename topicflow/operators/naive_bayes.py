@@ -16,6 +16,9 @@ features are the class's mean counts. The fitted model is a stock
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -65,25 +68,47 @@ class PreAggregatedNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol, HasPredict
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> NaiveBayesModel:
-        from pyspark.ml.linalg import Vectors
-
-        label, features = self.getLabelCol(), self.getFeaturesCol()
+        features = self.getFeaturesCol()
         # One pass over the data; what comes back is model-sized (classes x width).
-        stats = class_statistics(dataset, features, label).collect()
-        check_dense_labels([r["label"] for r in stats])
-        rows = [
-            (r["label"], r["weight"], Vectors.sparse(r["size"], r["indices"], [v / r["weight"] for v in r["totals"]]))
-            for r in stats
-        ]
-        compact = dataset.sparkSession.createDataFrame(rows, ["label", "weight", "features"])
-        return NaiveBayes(
-            featuresCol="features",
-            labelCol="label",
-            weightCol="weight",
-            smoothing=self.getOrDefault(self.smoothing),
-            modelType="multinomial",
-            predictionCol=self.getPredictionCol(),
-        ).fit(compact).setFeaturesCol(features)
+        totals = class_totals(dataset, features, self.getLabelCol())
+        model = fit_totals(dataset.sparkSession, totals, self.getOrDefault(self.smoothing), self.getPredictionCol())
+        return model.setFeaturesCol(features)
+
+
+@dataclass(frozen=True)
+class ClassTotals:
+    """What naive Bayes knows of its rows: for each class their number, or the sum
+    of their weights, and the summed count of every feature."""
+
+    rows: np.ndarray
+    counts: np.ndarray
+
+    def __add__(self, other: ClassTotals) -> ClassTotals:
+        return ClassTotals(self.rows + other.rows, self.counts + other.counts)
+
+
+def class_totals(dataset: DataFrame, features_col: str = "features", label_col: str = "label") -> ClassTotals:
+    """The totals of a table's rows, whose labels must be 0..K-1 without gaps."""
+    stats = class_statistics(dataset, features_col, label_col).collect()
+    check_dense_labels([r["label"] for r in stats])
+    rows, counts = np.zeros(len(stats)), np.zeros((len(stats), max((r["size"] for r in stats), default=0)))
+    for r in stats:
+        rows[int(r["label"])] = r["weight"]
+        counts[int(r["label"]), r["indices"]] = r["totals"]
+    return ClassTotals(rows, counts)
+
+
+def fit_totals(spark: SparkSession, totals: ClassTotals, smoothing: float = 1.0, prediction_col: str = "prediction") -> NaiveBayesModel:
+    """The stock model of rows with the given totals, fitted on one weighted row per class."""
+    from pyspark.ml.linalg import Vectors
+
+    width = totals.counts.shape[1]
+    rows = []
+    for label, (weight, counts) in enumerate(zip(totals.rows, totals.counts, strict=True)):
+        used = np.flatnonzero(counts)
+        rows.append((float(label), float(weight), Vectors.sparse(width, used, counts[used] / weight)))
+    learner = NaiveBayes(weightCol="weight", smoothing=smoothing, modelType="multinomial", predictionCol=prediction_col)
+    return learner.fit(spark.createDataFrame(rows, ["label", "weight", "features"]))
 
 
 def class_statistics(dataset: DataFrame, features_col: str, label_col: str) -> DataFrame:

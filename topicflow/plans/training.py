@@ -114,6 +114,17 @@ def train_and_evaluate(
     )
 
 
+def train_from_class_folders(spark: SparkSession, tables: str, corpus_folder: str, model_folder: str) -> DataFrame:
+    """The flagship on class folders of text files: what was read, kept and recognised of each class."""
+    class_list = inputs.classes(spark, tables)
+    report = train_and_evaluate(spark, tables, model_folder, corpus_folder)
+    lines = class_counts(inputs.labelled_corpus(spark, tables, class_list, corpus_folder), class_list)
+    lines = materialize(lines.select("label", F.col("n").alias("n_lines")))
+    kept = min(DEFAULT_CAP, lines.agg(F.min("n_lines")).first()[0])
+    found = report.join(F.broadcast(lines), "label").withColumn("n_kept", F.lit(kept).cast("bigint"))
+    return found.select("label", "class_name", "n_lines", "n_kept", "support", "precision", "recall", "f1", "num_features")
+
+
 def cross_validate(spark: SparkSession, tables: str) -> DataFrame:
     """Mean weighted F1 over 5 folds of the train set for each hash width.
 

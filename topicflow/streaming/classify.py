@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicflow.functions import messages
 from topicflow.functions.text import non_null_text
 from topicflow.streaming import topic
+from topicflow.workspace import latest_version_path, version_number
 
 RESULT_TOPIC = "result"
 QUARANTINE_TOPIC = "quarantine"
@@ -99,6 +100,38 @@ def publish(
     return topic.start_sink(routed(records), checkpoint, fmt, path, trigger, kafka_options)
 
 
+def classify_with_newest(
+    records: DataFrame, model_folder: str, checkpoint: str, path: str, trigger: Mapping[str, object] | None = None
+) -> StreamingQuery:
+    """Start a stream that classifies each micro-batch with the newest model saved in ``model_folder`` by then.
+
+    A new model is taken up between two batches, without a restart. Only
+    finished models are recorded in the folder, so no other is ever loaded. Results
+    go to ``path``, with the number of the model's version; :func:`read_by_version` reads
+    them. A batch that runs again after a failure is classified anew as a whole, so its
+    rows always come from one model.
+    """
+    spark = records.sparkSession
+    loaded: dict[str, tuple[PipelineModel, int]] = {}
+
+    def write(batch: DataFrame, folder: str) -> None:
+        newest = latest_version_path(spark, model_folder)
+        if newest not in loaded:
+            loaded.clear()
+            loaded[newest] = PipelineModel.load(newest), version_number(spark, model_folder, newest)
+        model, number = loaded[newest]
+        scored = accepted(score_records(batch, model)).withColumn("model_version", F.lit(number))
+        scored.select("kafka_partition", "kafka_offset", "id", "model_version", "prediction").write.parquet(folder)
+
+    return topic.write_batches(records, write, checkpoint, path, trigger)
+
+
+def read_by_version(spark: SparkSession, path: str) -> DataFrame:
+    """The results of :func:`classify_with_newest` so far, with the number of each row's micro-batch."""
+    rows = topic.last_attempts(spark.read.parquet(path).withColumn("batch", F.col("batch_id").cast("bigint")))
+    return rows.select("kafka_partition", "kafka_offset", "id", "batch", "model_version", "prediction")
+
+
 def parse_results(published: DataFrame) -> DataFrame:
     """Turn published result JSON back into (id, original, prediction)."""
     parsed = F.from_json(F.col("value"), messages.RESULT_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from topicflow.functions import messages
 from topicflow.plans import inputs
 from topicflow.sources.tables import table_path
-from topicflow.streaming import classify, topic, trends
+from topicflow.streaming import classify, running_sums, topic, trends
 from topicflow.workspace import scratch_path
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -72,16 +72,26 @@ def stream_classify_saved_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_counts(
-    spark: SparkSession, accepted: DataFrame, count: Callable[[DataFrame], DataFrame], out: str, trigger=None
+    spark: SparkSession,
+    accepted: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    out: str,
+    trigger=None,
+    merge: running_sums.Merge = running_sums.sum_counts,
+    **options: int,
 ) -> DataFrame:
     """Count a stream batch by batch under ``out``; returns the sums so far."""
-    query = topic.count_batches(accepted, count, f"{out}/_checkpoint", f"{out}/counts", trigger or AVAILABLE_NOW)
+    query = running_sums.aggregate_batches(
+        accepted, count, f"{out}/_checkpoint", f"{out}/counts", trigger or AVAILABLE_NOW, merge, **options
+    )
     topic.run_to_end(query)
-    return topic.read_counts(spark, f"{out}/counts")
+    return running_sums.read_sums(spark, f"{out}/counts", merge)
 
 
-def _accepted_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return classify.accepted(classify.score_records(record_stream(spark, tables), inputs.news_model(spark, tables)))
+def _accepted_stream(spark: SparkSession, tables: str, model: PipelineModel | None = None) -> DataFrame:
+    """Records that can be classified, by ``model`` or else by the tuned news model."""
+    model = model or inputs.news_model(spark, tables)
+    return classify.accepted(classify.score_records(record_stream(spark, tables), model))
 
 
 def topic_trend(spark: SparkSession, tables: str, width: str = trends.DEFAULT_WIDTH) -> DataFrame:
@@ -105,6 +115,20 @@ def stream_class_counts(spark: SparkSession, tables: str) -> DataFrame:
     return run_counts(spark, _accepted_stream(spark, tables), trends.class_counts, out).select("prediction", "n")
 
 
+def trending_tags(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` hashtags that most records of each predicted class hold, day by day."""
+    accepted = _accepted_stream(spark, tables, inputs.corpus_model(spark, tables))
+    counts = run_counts(spark, accepted, trends.tag_counts, scratch_path(spark, "trending-tags"), files=8)
+    return trends.top_tags(counts, k)
+
+
+def distinct_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Records and different sentences per predicted class, hour by hour and day by day."""
+    accepted = _accepted_stream(spark, tables, inputs.corpus_model(spark, tables))
+    out = scratch_path(spark, "distinct-messages")
+    return trends.distinct_by_period(run_counts(spark, accepted, trends.sentence_sketches, out, merge=trends.merge_sketches))
+
+
 def classify_lines(spark: SparkSession, path: str, model: PipelineModel, out: str, trigger=None) -> DataFrame:
     """Score a stream of text files, one sentence per line; returns the results."""
     lines = spark.readStream.option("lineSep", "\n").text(path).select(F.col("value").alias("sentence"))

@@ -39,6 +39,9 @@ PUBLISHED_SCHEMA = T.StructType(
 )
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+#: Files that one micro-batch of a replay takes, and records that one of Kafka takes, at most.
+BATCH_BYTES = 4 << 30
+BATCH_RECORDS = 20_000_000
 
 
 def read_kafka(
@@ -60,6 +63,7 @@ def read_kafka(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", BATCH_RECORDS)
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
@@ -72,15 +76,19 @@ def read_kafka(
     )
 
 
-def read_record_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_record_files(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Read Parquet files of topic records as a stream (a replay of the topic).
 
-    ``path`` may be a folder or a glob; files are taken in order of arrival.
+    ``path`` may be a folder or a glob; files are taken in order of arrival. A
+    micro-batch takes about ``batch_bytes`` of them, one file at least, or
+    ``max_files_per_trigger`` files if that is given.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def stream_glob(table_file: str) -> str:
@@ -157,32 +165,3 @@ def last_attempts(batches: DataFrame) -> DataFrame:
     """The rows of the newest attempt at each batch."""
     newest = batches.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return batches.join(newest, ["batch_id", "attempt"]).drop("batch_id", "attempt")
-
-
-def count_batches(
-    rows: DataFrame,
-    count: Callable[[DataFrame], DataFrame],
-    checkpoint: str,
-    path: str,
-    trigger: Mapping[str, object] | None = None,
-) -> StreamingQuery:
-    """Start a stream that counts each micro-batch of ``rows`` by itself.
-
-    ``count`` turns a batch into rows with a count ``n``, kept below ``path``
-    under the batch's number.
-    """
-    spark = rows.sparkSession
-    schema = count(spark.createDataFrame([], rows.schema)).schema
-    # A topic without any record still has a result, with no rows.
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1/attempt=none")
-
-    def write(batch: DataFrame, folder: str) -> None:
-        count(batch).coalesce(1).write.parquet(folder)
-
-    return write_batches(rows, write, checkpoint, path, trigger)
-
-
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The counts of all batches below ``path``, summed."""
-    counts = last_attempts(spark.read.parquet(path))
-    return counts.groupBy(*(name for name in counts.columns if name != "n")).agg(F.sum("n").alias("n"))

@@ -65,6 +65,13 @@ def latest_version_path(spark: SparkSession, folder: str) -> str:
     return newest[0]["path"]
 
 
+def version_number(spark: SparkSession, folder: str, version_path: str) -> int:
+    """How many versions ``folder`` had when that at ``version_path`` was recorded, itself included."""
+    log = spark.read.parquet(f"{folder.rstrip('/')}/{VERSION_LOG}")
+    newest = log.where(F.col("path") == version_path).agg(F.max("version")).first()[0]
+    return log.where(F.col("version") <= newest).count()
+
+
 def has_version(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds at least one recorded version."""
     try:
