@@ -1,15 +1,19 @@
 """Laws of the iterative classifiers on the balanced sets of the small tables."""
 
 import math
+import os
+import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, OneVsRestModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from topicflow.operators import classifiers
 from topicflow.plans import inputs, training
-from topicflow.workspace import ordered_partitions
+from topicflow.workspace import ordered_partitions, work_root
 
 
 def test_refits_on_reordered_rows_predict_the_same(spark, tables):
@@ -93,3 +97,51 @@ def test_cross_validation_scores_every_width(spark, tables):
     report = evaluation_jobs.train_and_evaluate(spark, tables).collect()
     assert {r["num_features"] for r in report} == {best["num_features"]}
     assert all(not math.isnan(r["f1"]) for r in report)
+
+
+def test_margins_equal_plain_dot_products(spark):
+    rows = [(1, Vectors.sparse(4, [0, 3], [2.0, 1.0])), (2, Vectors.dense([0, 1, 0, 0])), (3, Vectors.sparse(4, [], [])), (4, Vectors.sparse(9, [8], [1.0]))]
+    weights = spark.createDataFrame([(1.0, 0, 1.5), (1.0, 1, 2.0), (4.0, 3, 9.0), (4.0, 1, 2.0)], "label DOUBLE, bucket INT, weight DOUBLE")
+    found = classifiers.margin_argmax(spark.createDataFrame(rows, ["i", "features"]), weights)
+    assert {r["i"]: (r["prediction"], r["max_margin"]) for r in found.collect()} == {1: (4.0, 9.0), 2: (1.0, 2.0), 3: (1.0, 0.0), 4: (1.0, 0.0)}
+
+
+@pytest.fixture(scope="module")
+def own_tables(spark, small_tables):
+    """A copy of the small tables whose stop words can be replaced."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("topic_classes", "article_lines", "labelled_tweets", "tweet_messages", "stop_words"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_reports_follow_from_the_predictions(spark, small_tables):
+    rows = training.svm_one_vs_rest(spark, small_tables).collect()
+    right = Counter(r["label"] for r in rows if r["label"] == r["prediction"])
+    support, predicted = Counter(r["label"] for r in rows), Counter(r["prediction"] for r in rows)
+    for r in training.svm_train_and_evaluate(spark, small_tables).collect():
+        assert r["support"] == support[r["label"]]
+        assert r["recall"] == pytest.approx(right[r["label"]] / max(support[r["label"]], 1))
+        assert r["precision"] == pytest.approx(right[r["label"]] / max(predicted[r["label"]], 1))
+    compared = {r["classifier"]: r for r in training.classifier_comparison(spark, small_tables).collect()}
+    assert compared["svm_one_vs_rest"]["accuracy"] == pytest.approx(right.total() / len(rows))
+    plain = training.train_untuned(spark, small_tables).collect()
+    accuracy = sum(r["recall"] * r["support"] for r in plain) / len(rows)
+    features = {r["features"]: r["accuracy"] for r in training.feature_comparison(spark, small_tables).collect()}
+    assert compared["naive_bayes"]["accuracy"] == pytest.approx(accuracy) and features["word_hashed"] == pytest.approx(accuracy)
+    assert len(compared) == 5 and len(features) == 4 and {r["test_rows"] for r in compared.values()} == {len(rows)}
+
+
+def test_new_stop_words_refit_the_forest(spark, own_tables):
+    def fitted():
+        return {name for name in os.listdir(work_root(spark).removeprefix("file:")) if "forest-without" in name}
+
+    report = training.forest_train_and_evaluate(spark, own_tables).collect()
+    assert sum(r["support"] for r in report) == training.test_rows(inputs.training_sets(spark, own_tables)).count()
+    before = fitted()
+    training.forest_train_and_evaluate(spark, own_tables).collect()
+    assert fitted() == before
+    spark.createDataFrame([("the",)], "word STRING").write.mode("overwrite").parquet(f"{own_tables}/stop_words.parquet")
+    spark.catalog.refreshByPath(f"{own_tables}/stop_words.parquet")
+    training.forest_train_and_evaluate(spark, own_tables).collect()
+    assert len(fitted() - before) == 1

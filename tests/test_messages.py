@@ -68,4 +68,19 @@ def test_numbers_keep_their_digits(spark):
 
 def test_values_are_parsed_once(spark):
     plan = messages.filter_scorable(_decoded(spark))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1  # the others only run for numbers that need it
+
+
+def test_numbers_keep_their_digits_as_written(spark):
+    # Made-up records with numbers that a JSON reader would rewrite.
+    values = {
+        '{"original":{"id":1.5, "id2": 2.50},"id":1.50}': "1.50",
+        '{"id" : 1e999}': "1e999",
+        '{"sentence":"\\"id\\": 7.0, \\\\","id":-0.10E+2, "x": [1.0]}': "-0.10E+2",
+        '{"id":"1.50"}': "1.50",
+        '{"id":"Infinity"}': "Infinity",
+        '{"id":1234567890123456789}': "1234567890123456789",
+    }
+    rows = messages.decode(spark.createDataFrame([(v,) for v in values], "value STRING")).collect()
+    assert {r["value"]: r["id"] for r in rows} == values
+    assert json.loads(rows[0]["original"]) == {"id": 1.5, "id2": 2.5}

@@ -1,7 +1,12 @@
 import os
 
+from pyspark.ml import PipelineModel
+
 from topicflow.plans import inputs
+from topicflow.plans.evaluation_jobs import model_save, predictions_export
 from topicflow.plans.models import describe_model, load_model, save_model
+from topicflow.plans.training import test_rows as rows_to_test
+from topicflow.workspace import work_root
 
 
 def test_saving_again_replaces_without_deleting(spark, small_tables, scratch):
@@ -20,15 +25,16 @@ def test_saving_again_replaces_without_deleting(spark, small_tables, scratch):
     assert before == after
 
 
-def test_export_reads_back_the_newest_version(spark, small_tables, scratch):
-    from topicflow.plans.evaluation_jobs import predictions_export
-    from topicflow.plans.training import split_sets
+def test_a_second_export_replaces_the_first(spark, small_tables, tables):
+    predictions_export(spark, tables)
+    found = predictions_export(spark, small_tables)
+    assert found.count() == rows_to_test(inputs.training_sets(spark, small_tables)).count()
+
 
-    folder = os.path.join(scratch, "export")
-    first = predictions_export(spark, small_tables, folder)
-    second = predictions_export(spark, small_tables, folder)
-    _, test = split_sets(inputs.training_sets(spark, small_tables))
-    assert first.count() == second.count() == test.count()
-    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
-    versions = [d for d in os.listdir(folder) if d.startswith("version=")]
-    assert len(versions) == 2
+def test_a_second_save_replaces_the_first(spark, small_tables):
+    first, second = (model_save(spark, small_tables).first() for _ in range(2))
+    assert first == second
+    saved = PipelineModel.load(f"{work_root(spark)}/saved-model")
+    posts = inputs.labelled_posts(spark, small_tables)
+    expected = inputs.news_model(spark, small_tables).transform(posts).select("sentence", "prediction")
+    assert sorted(saved.transform(posts).select("sentence", "prediction").collect()) == sorted(expected.collect())

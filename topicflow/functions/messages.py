@@ -31,12 +31,19 @@ MESSAGE_SCHEMA = T.StructType(
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+#: A JSON string, or else a number. Control characters never stand in valid JSON
+#: text, so they can mark numbers until these are put in quotes.
+_STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+_MARK = "\u0001"
+
+
 def _as_written(field: Column, name: str, value: Column) -> Column:
     """A field's text; for a number with a fraction or exponent, which the
     reader rewrites, the digits as they stand in ``value``."""
-    numbers = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(numbers, lambda n: n.try_cast("double") == field.try_cast("double"))
-    return F.when(field.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & field.rlike("[.E]"), F.coalesce(F.get(same, F.lit(0)), field)).otherwise(field)
+    marked = F.regexp_replace(value, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    quoted = F.translate(F.replace(marked, F.lit(_MARK * 2), F.lit("")), _MARK, '"')
+    written = F.from_json(quoted, T.StructType([T.StructField(name, T.StringType())]), _STRICT)[name]
+    return F.when(field.rlike(r'^"?-?([0-9.]+(E-?[0-9]+)?|Infinity)"?$') & field.rlike("[.EI]"), written).otherwise(field)
 
 
 def decode(df: DataFrame, value_col: str = "value", schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:

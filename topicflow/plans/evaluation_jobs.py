@@ -6,6 +6,7 @@ confusion tally of that scoring.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,10 +14,10 @@ from pyspark.sql import types as T
 from topicflow.functions import messages
 from topicflow.operators import metrics
 from topicflow.plans import inputs
-from topicflow.plans.models import best_of, describe_model, load_model, save_model
+from topicflow.plans.models import best_of, describe_model, load_model
 from topicflow.plans.training import test_rows
 from topicflow.sources.tables import read_table
-from topicflow.workspace import materialize, read_latest, scratch_path, write_versioned
+from topicflow.workspace import materialize, read_latest, scratch_path, work_root, write_versioned
 
 # ---------------------------------------------------------------- posts, fixed corpus model
 
@@ -99,11 +100,11 @@ def best_params(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_save(spark: SparkSession, tables: str) -> DataFrame:
-    """Save the tuned model as the newest version of a model folder and describe it."""
-    model = inputs.news_model(spark, tables)
-    folder = scratch_path(spark, "saved-model")
-    save_model(spark, model, folder)
-    return describe_model(spark, load_model(spark, folder))
+    """Save the tuned model in a folder of this application, replacing the one
+    it saved there before, and describe what the folder holds."""
+    folder = f"{work_root(spark)}/saved-model"
+    inputs.news_model(spark, tables).write().overwrite().save(folder)
+    return describe_model(spark, PipelineModel.load(folder))
 
 
 def model_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,17 +122,17 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
-def predictions_export(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Write test-set label, prediction and word tokens as JSON (a new version
-    of ``folder`` that replaces the earlier one) and read it back."""
-    folder = folder or scratch_path(spark, "predictions")
+def predictions_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Write test-set label, prediction and word tokens as JSON to a folder of this
+    application, replacing what it wrote there before, and read it back."""
+    folder = f"{work_root(spark)}/predictions"
     model = inputs.news_model(spark, tables)
     test = test_rows(inputs.training_sets(spark, tables))
     scored = model.transform(test).select(
         "label", "prediction", F.col("tokens").alias("filtered")
     )
-    write_versioned(scored, folder, fmt="json")
-    return read_latest(spark, folder, fmt="json", schema=EXPORT_SCHEMA)
+    scored.write.mode("overwrite").json(folder)
+    return spark.read.schema(EXPORT_SCHEMA).json(folder)
 
 
 # ---------------------------------------------------------------- message table

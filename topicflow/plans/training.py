@@ -7,6 +7,8 @@ arguments or to the shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -216,19 +218,21 @@ def logistic_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
 
 def forest_train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
     """Random forest on stop-word-free TF-IDF (width 262,144); the forest sees
-    only the buckets that occur in the training rows."""
+    only the buckets that occur in the training rows, and at each split the
+    same share of them as a forest on all buckets would."""
     words = inputs.stop_words(spark, tables)
 
     def stages() -> list:
         return [
             *stopword_free_tfidf(words),
             UsedFeatureSlicer(inputCol="features", outputCol="used_features"),
-            classifiers.random_forest(features_col="used_features"),
+            classifiers.random_forest(features_col="used_features", subset=str(FOREST_WIDTH**0.5 / FOREST_WIDTH)),
         ]
 
     class_list = inputs.classes(spark, tables)
     test = test_rows(inputs.training_sets(spark, tables))
-    model = inputs.trained_pipeline(spark, tables, "forest_no_stopwords", stages)
+    list_code = hashlib.sha1("\n".join(words).encode()).hexdigest()[:12]
+    model = inputs.trained_pipeline(spark, tables, f"forest-without-{list_code}", stages)
     return metrics.class_metrics(metrics.confusion_counts(model.transform(test)), class_list)
 
 
