@@ -129,3 +129,24 @@ def test_unknown_words_fall_back_to_shorter_grams():
     assert model.word_scores("xyz").argmax() == 1
     assert model.word_scores("qz").argmax() == 0
     assert not model.word_scores("".join(random.Random(1).choices("jk", k=5))).any()
+
+
+def test_numbers_that_are_no_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["10²", "½ ① Ⅷ 7", "a²"])], "doc_id BIGINT, text STRING")
+    model = language_id.LanguageModel(["en"], {}, {"a": [5]})
+    assert [r["lang_pred"] for r in language_id.identify(docs, model).orderBy("doc_id").collect()] == ["und", "und", "en"]
+
+
+def test_a_closed_drawing_hides_nothing():
+    _, runs = parse('<p>one<svg class="i"/> two</p><svg><g><svg/></g><text>x</text></svg><p>three</p>')
+    assert [text for _, text in runs] == ["one two", "three"]
+
+
+def test_quality_weights_do_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["good", "fine", "text"] if i % 2 else ["bad", "junk", "text"], k=20)), i % 2) for i in range(200)]
+    found = []
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame(order, "doc_id BIGINT, text STRING, label INT").repartition(3 + len(found))
+        found.append(quality_classifier.train(table.select("doc_id", "text"), table.select("doc_id", "label")))
+    assert np.allclose(*found, rtol=0, atol=1e-12) and found[0].any()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from topicflow.llm import huffman
 from topicflow.llm.benchmark_leaks import benchmark_leaks
-from topicflow.llm.mixture_packing import MixtureSchedule, pack, sequences
+from topicflow.llm.mixture_packing import ROUND, MixtureSchedule, NestedSchedule, pack, sequences
 from topicflow.llm.near_duplicates import near_duplicate_groups
 from topicflow.llm.repeated_lines import remove_repeated_lines
 from topicflow.llm.token_files import read_token_files, write_token_files
@@ -92,6 +92,57 @@ def test_joined_sequences_are_full(docs, vocabulary):
     assert all(n == 64 and size == 256 for number, n, size in sizes if number < len(sizes) - 1)
 
 
+def _taken(schedule: NestedSchedule, totals: dict, capacity: int) -> dict:
+    """Tokens of each queue by sequence, after checking that pieces fill the sequences without gaps."""
+    taken, filled = {q: Counter() for q in totals}, defaultdict(list)
+    for queue, n in totals.items():
+        done = 0
+        for at in range(0, n, 700):  # documents of 700 tokens
+            for start, length, sequence, offset in schedule.cut(queue, at, min(700, n - at)):
+                assert at + start == done
+                done += length
+                taken[queue][sequence] += length
+                filled[sequence].append((offset, length))
+        assert done == n
+    for sequence, parts in filled.items():
+        end = 0
+        for offset, length in sorted(parts):
+            assert offset == end
+            end += length
+        assert end == min(capacity, sum(totals.values()) - sequence * capacity)
+    return taken
+
+
+@pytest.mark.parametrize("totals", [{f"s{i}": 1_000 for i in range(1_000)}, {"a": 999_500, "b": 600_000, "rare": 800, "once": 1}])
+def test_small_sources_keep_within_a_round_of_a_plain_deficit_loop(totals):
+    capacity, whole = 256, sum(totals.values())
+    taken = _taken(NestedSchedule(totals, None, capacity), totals, capacity)
+    small = [q for q, n in totals.items() if n * capacity < 2 * whole]
+    large = sorted(set(totals) - set(small), key=totals.get)
+    turns = small + large[:1]  # what takes turns in one place
+    place = sum(totals[q] for q in turns)
+    # How many tokens others may be ahead of a queue within a round of turns.
+    most_apart = dict.fromkeys(totals, 2) | {q: 2 + capacity * ROUND * min(totals[q], place - totals[q]) / place for q in turns}
+
+    credit, served = dict.fromkeys(totals, 0.0), dict.fromkeys(totals, 0)
+    sums = dict.fromkeys(totals, 0)
+    for sequence in range(whole // capacity):
+        for queue, n in totals.items():
+            credit[queue] += capacity * n / whole
+            due = int(credit[queue])  # what a plain loop serves now; the rest is its deficit
+            credit[queue] -= due
+            served[queue] += due
+            sums[queue] += taken[queue][sequence]
+            assert abs(sums[queue] - served[queue]) <= most_apart[queue]
+
+
+def test_small_explicit_targets_are_kept():
+    totals, shares = {"a": 200_000, "b": 200_000, "c": 50_000}, {"a": 0.6, "b": 0.399, "c": 0.001}
+    taken = _taken(NestedSchedule(totals, shares, 256), totals, 256)
+    first = {q: sum(n for sequence, n in of.items() if sequence < 1_000) for q, of in taken.items()}
+    assert first["c"] == pytest.approx(256, abs=256 * ROUND * 0.001 * 2) and first["a"] == pytest.approx(153_600, rel=0.01)
+
+
 def test_schedule_keeps_to_target_proportions_until_a_queue_runs_dry():
     schedule = MixtureSchedule([1000, 1000, 1000], [2, 1, 1], 100)
     for sequence in range(20):

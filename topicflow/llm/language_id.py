@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from topicflow.llm.labelled_samples import sample_per_label
 from topicflow.llm.shared_tables import written
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Python's word characters that are neither letters nor decimal digits, such as superscripts and fractions.
+_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{_OTHER_NUMBERS}]+")
 LONGEST_GRAM = 5
 #: Documents of each language that the model learns from.
 SAMPLE_DOCS = 3000

@@ -37,13 +37,16 @@ PIECES = (
 )
 
 
+#: How many times longer the rounds are in which small queues take turns.
+ROUND = 64
+
+
 class MixtureSchedule:
     """Which token of which queue stands where.
 
     ``totals`` are the tokens of each queue; ``weights`` the target proportions
     (by default the totals, so all queues last to the end). When a queue runs
-    dry, the others share its part in proportion to their weights. Each queue's
-    weight must be worth a token of every sequence at least; see :func:`queues_of`.
+    dry, the others share its part in proportion to their weights.
     """
 
     def __init__(self, totals: list[int], weights: list[int] | None, capacity: int):
@@ -92,24 +95,47 @@ class MixtureSchedule:
             sequence, begin = sequence + 1, end
 
 
-def queues_of(docs: DataFrame, targets: dict[str, float] | None, capacity: int) -> dict[str, float]:
-    """Target share of each source with a queue of its own.
+class NestedSchedule:
+    """A schedule in which small queues get their share too, only less often.
 
-    Sources worth less than two tokens of a sequence share one further queue,
-    so there are never more than ``capacity / 2`` queues to plan for.
-    """
-    if targets is not None:
-        whole = sum(targets.values())
-        return {s: t / whole for s, t in targets.items() if t * capacity >= 2 * whole}
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(
-        F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("size")
-    )
-    whole = sizes.agg(F.sum("size")).first()[0] or 0
-    rows = sizes.where((F.col("size") * capacity >= 4 * whole) & F.col("source").isNotNull()).collect()
-    return {r["source"]: r["size"] / whole for r in rows}
+    A queue that is worth less than two tokens of a sequence would be cut to
+    single tokens. Such queues share the place of the smallest other one, and a
+    schedule with longer rounds says whose turn it is there: a small queue's deficit adds up over
+    many sequences until a longer piece is due. Rounds grow until every queue has its turn.
 
+    ``totals`` are tokens by queue, ``shares`` the target proportions, by default those of the totals.
+    """
 
-def _tokens(tokenizer_path: str, end_id: int | None, lower: bool, own: frozenset):
+    def __init__(self, totals: dict[str | None, int], shares: dict[str | None, float] | None, capacity: int):
+        whole = sum(totals.values())
+        wanted = shares or totals
+        least = 2 * sum(wanted[q] for q in totals) / capacity
+        order = sorted(totals, key=lambda q: (q is None, q))
+        large = order if capacity >= whole else [q for q in order if wanted[q] >= least]
+        last = [min(large, key=lambda q: wanted[q])] if large else []
+        last += [q for q in order if q not in set(large)]
+        groups = [[q] for q in large if q != last[0]] + [last]
+        self._numbers = {q: i for i, group in enumerate(groups) for q in group}
+        weights = None
+        if shares is not None:
+            weights = [max(1, round(sum(shares[q] for q in group) * 10**9)) for group in groups]
+        self._schedule = MixtureSchedule([sum(totals[q] for q in group) for group in groups], weights, capacity)
+        self._turns, self._round = None, capacity * ROUND
+        if len(last) > 1:
+            self._turns = NestedSchedule({q: totals[q] for q in last}, shares, self._round)
+
+    def cut(self, queue: str | None, position: int, n: int) -> Iterator[tuple[int, int, int, int]]:
+        """Cut the ``n`` tokens from ``position`` of a queue, see :meth:`MixtureSchedule.cut`."""
+        number = self._numbers[queue]
+        turns = [(0, n, 0, position)]
+        if self._turns and queue in self._turns._numbers:
+            turns = self._turns.cut(queue, position, n)
+        for start, length, turn, at in turns:
+            for after, part, sequence, offset in self._schedule.cut(number, turn * self._round + at, length):
+                yield start + after, part, sequence, offset
+
+
+def _tokens(tokenizer_path: str, end_id: int | None, lower: bool, own: frozenset | None):
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = process_tokenizer(tokenizer_path, lower)
         task, used = TaskContext.get().partitionId(), {}
@@ -118,7 +144,7 @@ def _tokens(tokenizer_path: str, end_id: int | None, lower: bool, own: frozenset
                 part = batch.slice(start, stop - start)
                 ids, firsts = with_end_id(*tokenizer.encode(part["text"]), end_id)
                 lengths = np.diff(firsts)
-                queues = [s if s in own else None for s in part["source"].to_pylist()]
+                queues = [s if own is None or s in own else None for s in part["source"].to_pylist()]
                 before = []
                 for queue, n in zip(queues, lengths.tolist(), strict=True):
                     before.append(used.get(queue, 0))
@@ -141,7 +167,7 @@ def _tokens(tokenizer_path: str, end_id: int | None, lower: bool, own: frozenset
     return tokens
 
 
-def _pieces(schedule: MixtureSchedule, numbers: dict, bases: dict):
+def _pieces(schedule: NestedSchedule):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = ["doc_id", "queue", "position", "n", "ids"]
@@ -149,7 +175,7 @@ def _pieces(schedule: MixtureSchedule, numbers: dict, bases: dict):
             for at in range(0, len(rows), 500):
                 out: list[list] = [[] for _ in range(8)]
                 for doc_id, queue, position, n, ids in rows[at : at + 500]:
-                    for start, length, sequence, offset in schedule.cut(numbers[queue], bases[queue] + position, n):
+                    for start, length, sequence, offset in schedule.cut(queue, position, n):
                         piece = ids[4 * start : 4 * (start + length)]
                         for column, value in zip(
                             out, (doc_id, start, length, n, sequence, offset, queue, piece), strict=True
@@ -175,38 +201,32 @@ def pack(
     """Cut ``docs`` (doc_id, text, source) into pieces and place each in a sequence.
 
     ``targets`` gives wanted token proportions by source; sources it leaves out
-    share the last queue, which gets one sequence in ``capacity``'s worth of
-    tokens beside them. Without targets every sequence mirrors the whole corpus.
+    share one further queue, which gets two tokens of every sequence beside them. Without
+    targets every sequence mirrors the whole corpus. The plan has an entry for each source.
     ``ids`` of a piece are little-endian unsigned 32-bit integers.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.col("source").cast("string"))
-    own = queues_of(docs, targets, capacity)
-    tokens = written(docs.mapInArrow(_tokens(tokenizer_path, end_id, lower, frozenset(own)), _TOKENS), "mixture-tokens")
+    own = None if targets is None else frozenset(targets)
+    tokens = written(docs.mapInArrow(_tokens(tokenizer_path, end_id, lower, own), _TOKENS), "mixture-tokens")
 
     by_task = tokens.groupBy("task", "queue").agg(F.sum("n").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     by_task = written(by_task.withColumn("earlier", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))), "queue-parts")
     totals = {r["queue"]: r["n"] for r in by_task.groupBy("queue").agg(F.sum("tokens").alias("n")).collect()}
-    whole = sum(totals.values())
-    if not whole:
+    if not sum(totals.values()):
         return spark.createDataFrame([], PIECES)
 
-    # Queues that turn out too small for a token of every sequence go behind one another.
-    share = {q: own.get(q, 2 / capacity) if targets is not None else n / whole for q, n in totals.items()}
-    small = [q for q in totals if share[q] * capacity < 2]
-    large = sorted((q for q in totals if q not in small), key=lambda q: (q is None, q))
-    groups = [[q] for q in large[:-1]] + [large[-1:] + small]
-    numbers = {q: i for i, group in enumerate(groups) for q in group}
-    bases = {q: b for group in groups for q, b in zip(group, accumulate((totals[x] for x in group), initial=0))}
-    weights = [max(1, round(sum(share[q] for q in group) * 10**9)) for group in groups] if targets is not None else None
-    schedule = MixtureSchedule([sum(totals[q] for q in group) for group in groups], weights, capacity)
+    shares = None
+    if targets is not None:
+        shares = {q: targets[q] / sum(targets.values()) if q in targets else 2 / capacity for q in totals}
+    schedule = NestedSchedule(totals, shares, capacity)
 
     placed = tokens.join(
         by_task.select("task", F.col("queue").alias("of"), "earlier"),
         (tokens["task"] == by_task["task"]) & tokens["queue"].eqNullSafe(F.col("of")),
     ).select("doc_id", "queue", (F.col("before") + F.col("earlier")).alias("position"), "n", "ids")
-    return placed.mapInArrow(_pieces(schedule, numbers, bases), PIECES)
+    return placed.mapInArrow(_pieces(schedule), PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

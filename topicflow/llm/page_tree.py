@@ -124,6 +124,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         if tag in _SPACED and not hidden:
             words.append(" ")
+        if tag == "svg" and attributes.endswith("/"):  # drawings may close themselves, other elements can't
+            continue
         if tag in HIDDEN:
             # Skip to where the element ends, minding elements of the same tag inside it.
             if tag not in INLINE:
@@ -135,7 +137,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     at = len(html) if tag in _RAW else at
                     break
                 at = after.end()
-                depth += -1 if after.group(1) else (tag not in _RAW)
+                closes_itself = tag == "svg" and after.group().endswith("/>")
+                depth += -1 if after.group(1) else (tag not in _RAW and not closes_itself)
             continue
         if tag in _VOID or tag in ("html", "body"):
             if tag == "hr":

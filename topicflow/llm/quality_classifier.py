@@ -107,6 +107,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
     chosen = F.broadcast(sample_per_label(labels, "label", sample_docs))  # at most the two samples
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label").repartition(SHARDS, F.xxhash64("text"))
+    sample = sample.sortWithinPartitions(F.xxhash64("text"), "text", "label")  # the weights depend on the order of rows
     summed = sample.mapInArrow(_train_shard, "bucket BIGINT, weight DOUBLE").groupBy("bucket").sum("weight").collect()
     weights = np.zeros((1 << BITS) + 1, np.float64)
     for bucket, weight in summed:  # as many rows as weights at most
