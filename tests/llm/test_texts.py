@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 from collections import Counter, defaultdict
@@ -16,6 +17,7 @@ from topicflow.llm.mixture_packing import ROUND, MixtureSchedule, NestedSchedule
 from topicflow.llm.near_duplicates import near_duplicate_groups
 from topicflow.llm.repeated_lines import remove_repeated_lines
 from topicflow.llm.token_files import read_token_files, write_token_files
+from topicflow.workspace import work_root
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, lines STRING, words STRING, `group` STRING"
 
@@ -246,3 +248,17 @@ def test_empty_tables_give_empty_results(spark, docs, vocabulary, scratch):
     assert remove_repeated_lines(none).count() == 0
     assert benchmark_leaks(none, none.selectExpr("doc_id AS item_id", "text")).count() == 0
     assert read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_common_opening_makes_no_pairs_and_hides_no_leak(spark):
+    """Made-up questions that begin alike, and documents that begin like them."""
+    opening = "which of the following best describes the"
+    questions = [f"{opening} {_prose(1_000 + i, 12).lower().replace('.', '')}" for i in range(60)]
+    texts = [f"{opening} {_prose(2_000 + i, 40).lower()}" for i in range(60)]
+    texts += [f"{_prose(3_000, 30)} {questions[7]} {_prose(3_001, 30)}", f"{opening} so {questions[9].removeprefix(opening)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id BIGINT, text STRING")
+    found = {(r["doc_id"], r["item_id"]): r["words_found"] for r in benchmark_leaks(docs, items).collect()}
+    assert found == {(60, 7): 19, (61, 9): 19}
+    written_pairs = max(glob.glob(f"{work_root(spark).removeprefix('file:')}/all-template-matches-*"), key=os.path.getmtime)
+    assert spark.read.parquet(written_pairs).count() <= 6

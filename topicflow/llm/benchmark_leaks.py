@@ -26,6 +26,9 @@ WINDOW = 6
 #: Windows of the benchmark up to which a copy goes to every executor (about 100 MB).
 BROADCAST_WINDOWS = 2_000_000
 
+#: A window of more items than this is a common way to put a question.
+COMMON = 20
+
 _UNITS = (
     "mm|cm|km|m|mg|kg|g|ml|l|lb|lbs|oz|ft|in|mph|kmh|miles?|met(?:er|re)s?|inch(?:es)?|feet|foot|yards?|grams?|"
     "kilograms?|kilomet(?:er|re)s?|lit(?:er|re)s?|pounds?|ounces?|gallons?|seconds?|minutes?|hours?|days?|weeks?|"
@@ -88,6 +91,21 @@ def _short_items_found(docs: DataFrame, short: DataFrame) -> DataFrame | None:
     return found
 
 
+def _without_common_openings(wanted: DataFrame, items: DataFrame, min_share: float) -> tuple[DataFrame, DataFrame]:
+    """Split the benchmark's windows into those that can report their item and the rest.
+
+    Where many items begin alike, every document with that opening would be
+    compared with all of them. Such windows don't count by themselves if they cover
+    less of the item than ``min_share``: a document that holds it has another of its windows too.
+    """
+    common = wanted.groupBy("hash").agg(F.count_distinct("item_id").alias("n")).where(F.col("n") > COMMON).select("hash")
+    places = F.explode(F.sequence("item_at", F.col("item_at") + WINDOW - 1)).alias("place")
+    covered = wanted.join(common, "hash").select("item_id", "form", places).groupBy("item_id", "form").agg(F.count_distinct("place").alias("covered"))
+    partly = covered.join(items, ["item_id", "form"]).where(F.col("covered") < F.size("item") * min_share)
+    aside = written(wanted.join(common, "hash", "left_semi").join(partly, ["item_id", "form"], "left_semi"), "common-openings")
+    return written(wanted.join(aside, wanted.columns, "left_anti"), "benchmark-windows"), aside
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id,
     item_words, words_found, and reworded (whether values differ).
@@ -95,7 +113,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item is
     found if a document holds ``min_share`` of its words in place, in runs that each share
     six words or more; an item of fewer words, counting a name as one, is found if a document
-    holds all of it unchanged. Null and empty texts and rows without an id are never reported. Equal items are each
+    holds all of it unchanged. A beginning that many items share reports none of them unless it is
+    ``min_share`` of the item. Null and empty texts and rows without an id are never reported. Equal items are each
     reported; rows that repeat an id count as one.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", _marked(F.col("text")).alias("marked"))
@@ -109,16 +128,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     short = items.where(F.size("template") < WINDOW).select("item_id").distinct()
     short = benchmark.join(short, "item_id").select("item_id", _words(_plain(_marked(F.col("text")))).alias("template"))
     short = written(short.where(F.size("template") > 0).distinct(), "short-benchmark-items")
-    wanted = written(_windows(items, ["item_id", "form"]).withColumnRenamed("at", "item_at"), "benchmark-windows")
+    wanted = written(_windows(items, ["item_id", "form"]).withColumnRenamed("at", "item_at"), "all-benchmark-windows")
+    wanted, openings = _without_common_openings(wanted, items, min_share)
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
 
-    scanned = _windows(docs.select("doc_id", _words(_template(F.col("marked"))).alias("template")), ["doc_id"])
+    def scanned(docs: DataFrame) -> DataFrame:
+        return _windows(docs.select("doc_id", _words(_template(F.col("marked"))).alias("template")), ["doc_id"])
+
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    runs = scanned.join(wanted, "hash").select("doc_id", "item_id", "form", shift).distinct()
+    runs = scanned(docs).join(wanted, "hash").select("doc_id", "item_id", "form", shift).distinct()
     runs = written(runs, "template-matches")
+    matched = docs.join(runs.select("doc_id").distinct(), "doc_id", "left_semi")
+    if openings.take(1):  # they count for items that another window has found
+        found = runs.select("doc_id", "item_id", "form").distinct()
+        more = scanned(matched).join(found, "doc_id").join(openings, ["item_id", "form", "hash"])
+        runs = written(runs.union(more.select("doc_id", "item_id", "form", shift)).distinct(), "all-template-matches")
 
-    texts = docs.select("doc_id", _words(F.col("marked")).alias("words"))
+    texts = matched.select("doc_id", _words(F.col("marked")).alias("words"))
     places = F.transform(
         F.sequence(F.lit(0), F.size("item") - 1),
         lambda i: F.struct(i.alias("at"), F.get("item", i).alias("asked"), F.get("words", i + F.col("shift")).alias("found")),
