@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from topicflow.llm import huffman
 from topicflow.llm.benchmark_leaks import benchmark_leaks
 from topicflow.llm.mixture_packing import ROUND, MixtureSchedule, NestedSchedule, pack, sequences
-from topicflow.llm.near_duplicates import near_duplicate_groups
+from topicflow.llm.near_duplicates import near_duplicate_groups, pairs_of_groups, with_smallest_other
 from topicflow.llm.repeated_lines import remove_repeated_lines
 from topicflow.llm.token_files import read_token_files, write_token_files
 from topicflow.workspace import work_root
@@ -189,6 +189,15 @@ def test_texts_around_one_passage_are_linked_as_all_pairs_say(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
 
 
+def test_sets_with_too_small_a_common_passage_propose_no_pairs(spark):
+    shared = [(s, i, 100 + i % 3, i, 85) for s in range(5) for i in range(300)]
+    close = [(9, 1, 100, 1, 95), (9, 2, 110, 2, 96), (9, 3, 130, 3, 96)]
+    rare = spark.createDataFrame(shared + close, "shingle BIGINT, id BIGINT, n BIGINT, group BIGINT, left BIGINT")
+    kept = with_smallest_other(rare, 80).select("shingle", "id", "smallest.id").collect()
+    assert sorted(map(tuple, kept)) == [(9, 1, 2), (9, 2, 1)]
+    assert [tuple(r) for r in pairs_of_groups(rare.where("shingle = 9"), 80).collect()] == [(1, 2)]
+
+
 def test_later_occurrences_of_three_lines_go(spark):
     passage = "This line is shared by some. So is this other line. And this one too."
     rows = [(1, f"Alone at first. {passage}"), (2, f"{passage} Something new."), (3, None), (4, ""), (5, "One line"), (None, passage)]

@@ -18,9 +18,12 @@ Large groups of copies never meet in one task, nor are all their pairs made:
 3. What shares a bucket but still lies in different groups is mostly texts with
    a common passage. With the shingles of each set in order of rarity, all that two
    sets share stands from their first common one on. So a pair is compared only if
-   both sets have enough shingles left there, and one of the two lies outside the
-   largest group with that shingle. A passage that is too short a part of its texts
-   proposes no pairs at all.
+   both sets have enough shingles left there. A set that has too few left even for
+   the smallest set of another group has no partner under that shingle and goes
+   before any pairs are made. The others are compared with that smallest set
+   first, which joins texts of little more than one passage into one group.
+4. Only what still lies in different groups then is compared pair by pair, and one of
+   the two must lie outside the largest group with that shingle.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicflow.llm import byte_words
@@ -40,6 +43,7 @@ from topicflow.llm.shared_tables import written
 BANDS, BAND_ROWS = 42, 6
 PLACES = 1 << 20
 HUB_ROUNDS = 2
+SMALLEST_SET_ROUNDS = 2
 
 _SIGNED = "doc_id BIGINT, n_shingles BIGINT, set_1 BIGINT, set_2 BIGINT, bands ARRAY<BIGINT>"
 
@@ -137,6 +141,40 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return written(rare.select("id", "group", "n", left.alias("left"), "shingle"), "rare-shingles")
 
 
+def _can_be_alike(left: Column, n: Column, n_other: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough with ``left`` shingles in common:
+    a similarity of t takes t / (1 + t) of both sizes together."""
+    alike = left * (100 + percent) >= (n + n_other) * percent
+    return alike & (F.least(n, n_other) * 100 >= F.greatest(n, n_other) * percent)
+
+
+def with_smallest_other(rare: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``rare`` (see :func:`_rarest_shingles`) that can have a partner of
+    another group under their shingle, with the smallest set of another group there
+    as ``smallest`` (n, id, left)."""
+    of_groups = rare.groupBy("shingle", "group").agg(F.min(F.struct("n", "id", "left")).alias("set"))
+    place = F.row_number().over(Window.partitionBy("shingle").orderBy("set"))
+    two = of_groups.withColumn("place", place).where("place <= 2").groupBy("shingle")
+    two = two.agg(F.min(F.struct("set", "group")).alias("first"), F.max("set").alias("second"), F.count("*").alias("groups"))
+    smallest = F.when(F.col("group") == F.col("first.group"), F.col("second")).otherwise(F.col("first.set"))
+    rows = rare.join(two.where("groups = 2"), "shingle").withColumn("smallest", smallest)
+    # Larger sets than the smallest leave less room, so this drops no pair.
+    enough = F.col("left") * (100 + percent) >= (F.col("n") + F.col("smallest.n")) * percent
+    return rows.where(enough).select("shingle", "id", "n", "group", "left", "smallest")
+
+
+def pairs_of_groups(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets in different groups that share a shingle of ``rare``
+    and can be similar enough."""
+    sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
+    outside = rare.join(largest.where("groups > 1"), "shingle").where(F.col("group") != F.col("largest"))
+    other = rare.select("shingle", *(F.col(name).alias(f"{name}_other") for name in ("id", "n", "group", "left")))
+    rows = outside.select("shingle", "id", "n", "group", "left").join(other, "shingle").where("group != group_other")
+    rows = rows.where(_can_be_alike(F.least("left", "left_other"), F.col("n"), F.col("n_other"), percent))
+    return rows.select(F.least("id", "id_other").alias("a"), F.greatest("id", "id_other").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
     component_id (the smallest id of its group) and kept (whether it is that).
@@ -184,15 +222,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     mixed = grouped.groupBy("band").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
     unsettled = grouped.join(mixed, "band", "left_semi").select("id", "group").distinct()
     rare = _rarest_shingles(sets.join(unsettled, sets["doc_id"] == unsettled["id"]), percent)
-    sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
-    outside = rare.join(largest.where("groups > 1"), "shingle").where(F.col("group") != F.col("largest"))
-    rows = outside.select("shingle", "id", "n", "group", "left").join(
-        rare.select("shingle", *other, F.col("left").alias("left_other")), "shingle"
-    )
-    # A similarity of t takes t / (1 + t) of both sizes together in common.
-    rows = rows.where(F.least("left", "left_other") * (100 + percent) >= (F.col("n") + F.col("n_other")) * percent)
-    groups = connected_components(links.union(written(_confirmed(pairs_of(rows), sets, percent), "confirmed-links")))
+    for _ in range(SMALLEST_SET_ROUNDS):
+        rare = written(with_smallest_other(rare, percent), "sets-with-partners")
+        alike = _can_be_alike(F.least("left", "smallest.left"), F.col("n"), F.col("smallest.n"), percent)
+        ids = [F.col("id"), F.col("smallest.id")]
+        pairs = rare.where(alike).select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+        found = written(_confirmed(pairs, sets, percent), "confirmed-links")
+        if not found.isEmpty():
+            links = links.union(found)
+            rare = written(with_groups(rare.drop("group", "smallest"), connected_components(links)), "regrouped-sets")
+    pairs = pairs_of_groups(with_smallest_other(rare, percent), percent)
+    groups = connected_components(links.union(written(_confirmed(pairs, sets, percent), "confirmed-links")))
 
     groups = classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select(*same_set, F.coalesce("component", "id").alias("group"))
