@@ -13,7 +13,7 @@ import pytest
 from topicflow.llm import language_id, quality_classifier
 from topicflow.llm.labelled_pages import labelled_pages
 from topicflow.llm.main_text import BlockModel, extract_main_texts
-from topicflow.llm.nearest_neighbours import REACH, CentroidGraph, nearest
+from topicflow.llm.nearest_neighbours import CentroidGraph, _lists_to_join, balanced_centroids, cheapest_distances, nearest
 from topicflow.llm.page_tree import parse
 from topicflow.llm.queries import document_languages, document_quality
 from topicflow.llm.web_archives import assemble_captures, read_archives, write_archives
@@ -76,12 +76,31 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert max(query for query, _ in found) < 5000
 
 
+@pytest.mark.parametrize("spread, most", [(0.3, 0.3), (1000.0, 1.0)])
+def test_a_search_compares_fewer_vectors_than_the_table_has(spread, most):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(200, 32))[rng.integers(0, 200, 16_000)] + spread * rng.normal(size=(16_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = CentroidGraph(balanced_centroids(vectors[:8000:2], 16))
+    border, reach = cheapest_distances(graph.centroids, vectors[1:8000:2], 5)
+    rows, lists = _lists_to_join(graph, vectors, border)
+    holds = np.zeros((len(vectors), len(graph.centroids)), bool)
+    holds[rows, lists] = True
+    asked = np.arange(0, len(vectors), 80)
+    searched = np.isfinite(graph.within(vectors[asked], reach))
+    cosines = vectors[asked] @ vectors.T
+    cosines[np.arange(len(asked)), asked] = -2
+    best = np.argsort(-cosines, axis=1)[:, :5]
+    assert (holds[best] & searched[:, None, :]).any(axis=2).mean() >= 0.9
+    assert (searched @ holds.sum(axis=0)).mean() < most * len(vectors)
+
+
 def test_all_lists_within_reach_are_searched():
     rng = np.random.default_rng(2)
     centroids, vectors = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (rng.normal(size=(600, 32)), rng.normal(size=(100, 32))))
     distances = np.linalg.norm(vectors[:, None] - centroids, axis=2)
-    expected = distances <= REACH * distances.min(axis=1, keepdims=True)
-    found = CentroidGraph(centroids).within(vectors, REACH)
+    expected = distances <= 1.25 * distances.min(axis=1, keepdims=True)
+    found = np.isfinite(CentroidGraph(centroids).within(vectors, 1.25))
     assert expected.sum(axis=1).max() > 64
     assert (found & expected).sum() >= 0.99 * expected.sum() and not (found & ~expected).any()
 

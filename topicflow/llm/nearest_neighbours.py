@@ -4,7 +4,9 @@ A bounded sample is clustered, splitting large clusters until all are of like si
 the centroids and a graph of their neighbours fit in memory. Every vector is
 filed under its nearest centroid and, near a border, under further ones whose distance is
 little more. A query walks the graph and searches all lists whose centroid isn't
-much farther than the closest, however many these are. Lists
+much farther than the closest, however many these are. How much is "little" and "much"
+is measured on the sample: of the settings that find enough true neighbours, the one that
+compares the fewest vectors is taken. Lists
 are dealt out in chunks, so no task ever holds a whole list that grew large,
 and results are exact cosines of the original vectors.
 """
@@ -18,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors that the clusters are fitted on, and the most clusters made of them.
+#: Vectors that clusters and distances are fitted on, and the most clusters made of them.
 SAMPLE_VECTORS, MOST_LISTS = 20_000, 2_000
 LIST_SIZE = 1_000
-#: A vector is filed under up to COPIES centroids within BORDER times the least distance.
-COPIES, BORDER = 4, 1.1
-#: A query searches all lists within REACH times the least distance.
-REACH = 1.25
+#: A vector is filed under up to COPIES centroids within one of BORDERS times the least distance.
+COPIES, BORDERS = 4, (1.005, 1.02, 1.05, 1.1)
+#: The share of true neighbours to find, measured on so many vectors of the sample.
+RECALL, MEASURED = 0.97, 500
 NEIGHBOURS = 16
+#: Walks on the graph open all centroids within this many times the least distance, even where
+#: fewer are wanted, so that they don't end at one that is merely closer than its neighbours.
+OPENED = 1.15
 CHUNK_VECTORS, CHUNK_QUERIES = 5_000, 2_000
 
 
@@ -57,44 +62,12 @@ class CentroidGraph:
         self.links = np.concatenate([near, far, ring], axis=1)
         self.entries = np.unique(np.linspace(0, n - 1, 8).astype(int))
 
-    def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The closest centroids found for each vector, best first, and their
-        cosines; places that stay empty have cosine -2.
-
-        All vectors walk at once: each step opens the best centroid that a
-        vector hasn't opened yet and keeps the ``beam`` best seen.
-        """
-        beam = min(beam, len(self.centroids))
-        rows = np.arange(len(vectors))[:, None]
-        best = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
-        cosines = vectors @ self.centroids[self.entries].T
-        opened = np.zeros(best.shape, bool)
-        while True:
-            waiting = np.where(opened, -3.0, cosines)
-            pick = waiting.argmax(axis=1)[:, None]
-            if (waiting[rows, pick] <= -2).all():
-                break
-            opened = opened.copy()
-            opened[rows, pick] = True
-            linked = np.sort(self.links[best[rows, pick][:, 0]], axis=1)
-            found = np.einsum("ijk,ik->ij", self.centroids[linked], vectors)
-            known = (linked[:, :, None] == best[:, None, :]).any(axis=2)
-            known[:, 1:] |= linked[:, 1:] == linked[:, :-1]
-            found[known] = -2
-            best = np.concatenate([best, linked], axis=1)
-            cosines = np.concatenate([cosines, found], axis=1)
-            opened = np.concatenate([opened, known], axis=1)
-            order = np.argsort(-cosines, axis=1, kind="stable")[:, : max(beam, len(self.entries))]
-            best, cosines, opened = best[rows, order], cosines[rows, order], opened[rows, order]
-        order = np.argsort(-cosines, axis=1, kind="stable")[:, :beam]
-        return best[rows, order], cosines[rows, order]
-
     def within(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
-        """Which centroids (columns) lie within ``ratio`` times the least distance
-        of each vector (rows).
+        """The distances of each vector (rows) to the centroids (columns) within
+        ``ratio`` times the least one; infinite for all others.
 
-        The walk opens every such centroid that it sees and ends when none is
-        left unopened; their number has no limit.
+        The walk opens every such centroid that it sees, and all within OPENED, and
+        ends when none is left unopened; their number has no limit.
         """
         cosines = np.full((len(vectors), len(self.centroids)), -2.0)
         opened = np.zeros(cosines.shape, bool)
@@ -105,10 +78,11 @@ class CentroidGraph:
             found = vectors @ self.centroids[columns].T
             cosines[:, columns] = np.where(new[:, columns], found, cosines[:, columns])
             least = _distance(cosines.max(axis=1, keepdims=True))
-            near = (_distance(cosines) <= ratio * least + 1e-6) & (cosines > -2)
+            near = (_distance(cosines) <= max(ratio, OPENED) * least + 1e-6) & (cosines > -2)
             rows, places = np.nonzero(near & ~opened)
             if not len(rows):
-                return near
+                distances = np.where(near, _distance(cosines), np.inf)
+                return np.where(distances <= ratio * least + 1e-6, distances, np.inf)
             opened |= near
             new[:] = False
             new[rows[:, None], self.links[places]] = True
@@ -136,18 +110,51 @@ def balanced_centroids(vectors: np.ndarray, lists: int) -> np.ndarray:
     return _unit(np.stack(done))
 
 
+def cheapest_distances(centroids: np.ndarray, sample: np.ndarray, k: int) -> tuple[float, float]:
+    """(border, reach): file vectors under centroids within ``border`` times the least
+    distance, and search lists within ``reach`` times the least distance.
+
+    For each border, the reach is the least that finds RECALL of the ``k`` nearest
+    of MEASURED vectors within the unit vectors of ``sample``.
+    """
+    copies = min(COPIES, len(centroids))
+    lists = np.empty((len(sample), copies), np.int64)
+    away = np.empty(lists.shape)
+    for start in range(0, len(sample), 1024):
+        distances = _distance(sample[start : start + 1024] @ centroids.T)
+        lists[start : start + 1024] = np.argsort(distances, axis=1)[:, :copies]
+        away[start : start + 1024] = np.take_along_axis(distances, lists[start : start + 1024], axis=1)
+
+    asked = np.random.default_rng(13).permutation(len(sample))[:MEASURED]
+    cosines = sample[asked] @ sample.T
+    cosines[np.arange(len(asked)), asked] = -2
+    nearest = np.argsort(-cosines, axis=1)[:, : min(k, len(sample) - 1)]
+    ratios = _distance(sample[asked] @ centroids.T)
+    ratios /= np.maximum(ratios.min(axis=1, keepdims=True), 1e-6)
+    settings = []
+    for border in BORDERS:
+        filed = away <= border * away[:, :1] + 1e-6
+        to_lists = ratios[np.arange(len(asked))[:, None, None], lists[nearest]]
+        needed = np.where(filed[nearest], to_lists, np.inf).min(axis=2)
+        reach = max(1.0, float(np.quantile(needed, RECALL, method="higher"))) if needed.size else 1.0
+        compared = ((ratios <= reach) @ np.bincount(lists[filed], minlength=len(centroids))).sum()
+        settings.append((int(compared), border, reach))
+    return min(settings)[1:]
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
-def _file(graph: CentroidGraph, id_name: str, lists_of: Callable[[CentroidGraph, np.ndarray], tuple[np.ndarray, np.ndarray]]):
-    """Repeat each vector for its lists: ``lists_of`` gives pairs of a row and a list."""
+def _file(graph: CentroidGraph, id_name: str, lists_of: Callable[..., tuple[np.ndarray, np.ndarray]], ratio: float):
+    """Repeat each vector for its lists: ``lists_of`` gives pairs of a row and a list
+    within ``ratio`` times the least distance."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
-                rows, lists = lists_of(graph, _unit(_matrix(part["vector"])))
+                rows, lists = lists_of(graph, _unit(_matrix(part["vector"])), ratio)
                 for at in range(0, len(rows), 16_384):
                     taken = pa.array(rows[at : at + 16_384])
                     yield pa.RecordBatch.from_arrays(
@@ -158,15 +165,15 @@ def _file(graph: CentroidGraph, id_name: str, lists_of: Callable[[CentroidGraph,
     return file
 
 
-def _lists_to_join(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lists, cosines = graph.search(vectors, COPIES)
-    near = (_distance(cosines) <= BORDER * _distance(cosines[:, :1]) + 1e-6) & (cosines > -2)
-    rows, places = np.nonzero(near)
+def _lists_to_join(graph: CentroidGraph, vectors: np.ndarray, border: float) -> tuple[np.ndarray, np.ndarray]:
+    distances = graph.within(vectors, border)
+    lists = np.argsort(distances, axis=1, kind="stable")[:, :COPIES]
+    rows, places = np.nonzero(np.isfinite(np.take_along_axis(distances, lists, axis=1)))
     return rows, lists[rows, places]
 
 
-def _lists_to_search(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.nonzero(graph.within(vectors, REACH))
+def _lists_to_search(graph: CentroidGraph, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    return np.nonzero(np.isfinite(graph.within(vectors, reach)))
 
 
 def _search_chunk(k: int):
@@ -215,10 +222,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     share = min(steps, SAMPLE_VECTORS * steps // n + 1)
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(steps)) < share).select("vector").toArrow()
     sample = _matrix(sample["vector"] if len(sample) else vectors.limit(1).toArrow()["vector"])
-    graph = CentroidGraph(balanced_centroids(_unit(sample), min(MOST_LISTS, -(-n // LIST_SIZE))))
+    sample = _unit(sample)
+    # Clusters fit the vectors they were made of better than others, so others are measured.
+    graph = CentroidGraph(balanced_centroids(sample[::2], min(MOST_LISTS, -(-n // LIST_SIZE))))
+    border, reach = cheapest_distances(graph.centroids, sample[1::2], k)
 
-    filed = vectors.mapInArrow(_file(graph, "vec_id", _lists_to_join), "vec_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
-    asked = queries.mapInArrow(_file(graph, "query_id", _lists_to_search), "query_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
+    filed = vectors.mapInArrow(_file(graph, "vec_id", _lists_to_join, border), "vec_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
+    asked = queries.mapInArrow(_file(graph, "query_id", _lists_to_search, reach), "query_id BIGINT, list BIGINT, vector ARRAY<DOUBLE>")
 
     def chunks(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / size).alias(name))
