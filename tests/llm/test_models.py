@@ -6,6 +6,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
+import timeit
 
 import numpy as np
 import pytest
@@ -142,6 +144,13 @@ def test_texts_without_letters_and_models_without_rows(spark):
     assert len(scores) == 4 and {r["score"] for r in scores} == {0.5}
 
 
+def test_words_are_runs_of_letters_and_quick_to_find():
+    assert language_id.words_of("m² ½cup a²b don't x_y ٣ año 東京") == ["m", "cup", "a", "b", "don", "t", "x", "y", "año", "東京"]
+    text = "the quick année über москва " * 5_000
+    plain = min(timeit.repeat(lambda: re.findall(r"[^\W\d_]+", text), number=1, repeat=5))
+    assert min(timeit.repeat(lambda: language_id.words_of(text), number=1, repeat=5)) < 4 * plain
+
+
 def test_unknown_words_fall_back_to_shorter_grams():
     model = language_id.LanguageModel(["a", "b"], {"word": [9, 1]}, {"^xy": [1, 9], "z": [9, 1]})
     assert model.word_scores("word").argmax() == 0

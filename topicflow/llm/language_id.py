@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from topicflow.llm.labelled_samples import sample_per_label
 from topicflow.llm.shared_tables import written
 
-#: Python's word characters that are neither letters nor decimal digits, such as superscripts and fractions.
-_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{_OTHER_NUMBERS}]+")
+#: Letters and the numbers that aren't decimal digits, such as superscripts and fractions.
+_LETTERS_AND_NUMBERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 #: Documents of each language that the model learns from.
 SAMPLE_DOCS = 3000
@@ -32,6 +31,14 @@ LEAST_COUNT = 3
 _REMEMBERED = 500_000
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in ``text``, in order."""
+    runs = _LETTERS_AND_NUMBERS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [word for run in runs for word in "".join(c if c.isalpha() else " " for c in run).split()]
+
+
 class LanguageModel:
     """Log frequencies by language: ``words`` and ``grams`` map a string to its
     counts, ``languages`` names the places of the counts."""
@@ -123,7 +130,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             langs, sure = [], []
             for text in batch["text"]:
-                words = WORD.findall((text.as_py() or "").lower())
+                words = words_of((text.as_py() or "").lower())
                 if not words or not model.languages:
                     langs.append("und")
                     sure.append(0.0)
