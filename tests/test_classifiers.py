@@ -6,7 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, OneVsRestModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -31,6 +31,24 @@ def test_large_training_sets_use_several_tasks(spark):
     assert ordered_partitions(rows, "line_id").rdd.getNumPartitions() == 3
 
 
+def test_linear_models_are_fitted_in_few_tasks(spark, small_tables, monkeypatch):
+    tasks = []
+
+    class CountTasks(Estimator):
+        def _fit(self, dataset):
+            tasks.append(dataset.rdd.getNumPartitions())
+            raise InterruptedError
+
+    rows = spark.range(25_000).selectExpr("id AS line_id", "'train' AS split")
+    monkeypatch.setattr(inputs, "has_version", lambda *_: False)
+    monkeypatch.setattr(inputs, "training_sets", lambda *_: rows)
+    for name in ("svm_one_vs_rest", "logistic_regression", "random_forest"):
+        monkeypatch.setitem(training.PIPELINES, name, lambda: [CountTasks()])
+        with pytest.raises(InterruptedError):
+            training.named_pipeline(spark, small_tables, name)
+    assert tasks == [1, 1, 3]
+
+
 def test_replaced_corpus_gives_new_sets(spark, small_tables, tables, scratch):
     for name, source in (("topic_classes", small_tables), ("article_lines", small_tables)):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
