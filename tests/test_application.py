@@ -50,6 +50,19 @@ def test_training_sets_from_class_folders(spark, small_tables, scratch):
     assert sets.groupBy("line_id").agg(F.count_distinct("split").alias("n")).where("n > 1").count() == 0
 
 
+def test_lines_of_text_files_are_counted_without_ids(spark, small_tables, scratch, monkeypatch):
+    class_list = inputs.classes(spark, small_tables)
+    first, second = class_list.names[:2]
+    # Made-up lines: copies, an empty one, a hidden file and a folder that isn't listed.
+    _write(scratch, f"{first}/one.txt", "same\nsame\n\n")
+    _write(scratch, f"{first}/.hidden", "no\n")
+    _write(scratch, f"{second}/one.txt", "same\n")
+    _write(scratch, "unlisted/one.txt", "no\n")
+    monkeypatch.delattr(inputs, "keyed_lines")
+    found = inputs.lines_per_class(spark, small_tables, class_list, scratch).collect()
+    assert {r["class_name"]: r["n"] for r in found} == dict.fromkeys(class_list.names, 0) | {first: 3, second: 1}
+
+
 @pytest.mark.parametrize("kind", ["naive Bayes", "one-vs-rest"])
 def test_second_application_serves_the_saved_model(spark, small_tables, scratch, kind, monkeypatch):
     if kind == "naive Bayes":
