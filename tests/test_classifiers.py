@@ -84,6 +84,30 @@ def test_binary_svm_margin_sign_gives_the_prediction(spark, tables):
     assert {r["binary_label"] for r in rows} <= {0.0, 1.0}
 
 
+def test_svm_reaches_the_least_loss_in_few_jobs(spark, small_tables):
+    train, _ = training.split_sets(inputs.training_sets(spark, small_tables))
+    train = Pipeline(stages=training.whitespace_tfidf()).fit(train).transform(training.binarize_labels(train, 3.0)).cache()
+    rows = [(r["features"], 2 * r["binary_label"] - 1) for r in train.collect()]
+    losses = []
+    for parts in (1, 3):
+        spark.sparkContext.setJobGroup(f"svm-{parts}", "one fit")
+        model = classifiers.linear_svm(label_col="binary_label").fit(train.repartition(parts, "line_id"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"svm-{parts}")) < 100
+        w = model.coefficients
+        losses.append(sum(max(0.0, 1 - sign * x.dot(w)) for x, sign in rows) / len(rows) + 0.005 * w.dot(w))
+    assert losses[0] == pytest.approx(losses[1], rel=1e-5)
+
+
+def test_svm_of_separate_features_has_the_known_weights(spark):
+    # Each weight rises until its row's margin is 1, or as far as the penalty allows.
+    sizes = [0.05, 0.1, 0.15, 0.5, 1.0, 3.0, 20.0, 70.0]
+    rows = [(Vectors.sparse(8, [i], [v]), float(i % 2)) for i, v in enumerate(sizes)]
+    model = classifiers.linear_svm().fit(spark.createDataFrame(rows, ["features", "label"]).repartition(2))
+    known = [(1 if i % 2 else -1) * min(v / (0.01 * len(rows)), 1 / v) for i, v in enumerate(sizes)]
+    assert list(model.coefficients) == pytest.approx(known, abs=0.02)
+
+
 def test_one_vs_rest_has_one_model_per_class(spark, small_tables):
     train, test = training.split_sets(inputs.training_sets(spark, small_tables))
     model = Pipeline(stages=[*training.whitespace_tfidf(), classifiers.svm_one_vs_rest(max_iter=50)]).fit(train)
